@@ -30,15 +30,21 @@ SUGGESTION_COLUMNS = ["outlet_id", "area_id", "product_id", "score", "suggest_ra
 TOP_METRIC_COLUMNS = ["product_id", "suggested_outlets", "total_score", "product_rank"]
 
 
-def rank_area_products(purchases: DataFrame) -> DataFrame:
-    """One row per (area_id, product_id) bought in the area, with score, area_sales and area_rank."""
-    per_product = purchases.groupBy("area_id", "product_id").agg(
+def rank_area_products(purchases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per (area_id, product_id) bought in the area, with score, area_sales and area_rank.
+
+    ``by`` names extra key columns (such as a cut-off date) that split the
+    ranking into independent runs computed in the same plan.
+    """
+    by = list(by)
+    per_product = purchases.groupBy(*by, "area_id", "product_id").agg(
         F.count(F.lit(1)).alias("score"), F.sum("sales_amount").alias("area_sales")
     )
-    w = Window.partitionBy("area_id").orderBy(
+    w = Window.partitionBy(*by, "area_id").orderBy(
         F.col("score").desc(), F.col("area_sales").desc(), F.col("product_id").asc()
     )
     return per_product.select(
+        *by,
         "area_id",
         "product_id",
         F.col("score").cast("bigint"),
@@ -62,23 +68,33 @@ def suggest_products(
     outlets: DataFrame,
     sales_areas: DataFrame,
     n: int = 10,
+    by: Sequence[str] = (),
+    eligible: DataFrame | None = None,
 ) -> DataFrame:
-    """Up to ``n`` not-yet-bought products per eligible outlet, in its area's ranking order."""
+    """Up to ``n`` not-yet-bought products per eligible outlet, in its area's ranking order.
+
+    ``by`` names extra key columns shared by ``purchases``, ``ranking`` and
+    ``eligible`` (outlet_id, area_id and the ``by`` columns); each value of
+    them is an independent suggestion run.
+    """
     check_n(n)
-    bought = purchases.groupBy("outlet_id").agg(F.count(F.lit(1)).alias("_bought"))
-    slots = (
-        eligible_outlets(outlets, sales_areas)
-        .join(bought, "outlet_id", "left")
-        .select(
-            "outlet_id",
-            "area_id",
-            F.explode(F.sequence(F.lit(1), F.lit(n) + F.coalesce(F.col("_bought"), F.lit(0)))).alias("area_rank"),
-        )
+    by = list(by)
+    if eligible is None:
+        eligible = eligible_outlets(outlets, sales_areas)
+    bought = purchases.groupBy(*by, "outlet_id").agg(F.count(F.lit(1)).alias("_bought"))
+    slots = eligible.join(bought, [*by, "outlet_id"], "left").select(
+        *by,
+        "outlet_id",
+        "area_id",
+        F.explode(F.sequence(F.lit(1), F.lit(n) + F.coalesce(F.col("_bought"), F.lit(0)))).alias("area_rank"),
+    )
+    candidates = slots.join(
+        ranking.select(*by, "area_id", "area_rank", "product_id", "score"), [*by, "area_id", "area_rank"]
     )
-    candidates = slots.join(ranking.select("area_id", "area_rank", "product_id", "score"), ["area_id", "area_rank"])
-    # Candidates and the outlets' own purchases meet in one shuffle on outlet_id;
-    # both windows below then run inside that partitioning.
+    # Candidates and the outlets' own purchases meet in one shuffle on the
+    # outlet key; both windows below then run inside that partitioning.
     owned = purchases.select(
+        *by,
         "outlet_id",
         "product_id",
         F.lit(None).cast("int").alias("area_id"),
@@ -87,19 +103,19 @@ def suggest_products(
         F.lit(True).alias("_owned"),
     )
     both = candidates.select(
-        "outlet_id", "product_id", "area_id", "area_rank", "score", F.lit(False).alias("_owned")
+        *by, "outlet_id", "product_id", "area_id", "area_rank", "score", F.lit(False).alias("_owned")
     ).unionByName(owned)
-    pair = Window.partitionBy("outlet_id", "product_id")
+    pair = Window.partitionBy(*by, "outlet_id", "product_id")
     fresh = (
-        both.repartition("outlet_id")
+        both.repartition(*by, "outlet_id")
         .withColumn("_already", F.max("_owned").over(pair))
         .filter(~F.col("_already"))
     )
-    per_outlet = Window.partitionBy("outlet_id").orderBy(F.col("area_rank").asc())
+    per_outlet = Window.partitionBy(*by, "outlet_id").orderBy(F.col("area_rank").asc())
     return (
         fresh.withColumn("suggest_rank", F.row_number().over(per_outlet))
         .filter(F.col("suggest_rank") <= n)
-        .select(*SUGGESTION_COLUMNS)
+        .select(*by, *SUGGESTION_COLUMNS)
     )
 
 

@@ -44,3 +44,34 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Pandas UDFs and grouped-map functions are pickled by reference to their
+    module, so executors must import ``shelfwise``.  The package is zipped on
+    the Spark driver and registered with ``addPyFile``, which distributes it
+    like ``--py-files``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="shelfwise-pkg-"), "shelfwise.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join("shelfwise", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfwise.session import ship_package
 from shelfwise.sources.schemas import DECLARED
 
 
@@ -66,6 +67,7 @@ def check_schema(spark: SparkSession, source_dir: str, name: str) -> SchemaCheck
 
 def load_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema, failing on a missing or retyped column."""
+    ship_package(spark)
     check = check_schema(spark, source_dir, name)
     if check.missing:
         raise MissingColumnError(name, check.missing[0])
