@@ -310,3 +310,101 @@ def cohort_retention_by_first_month(purchase_lines: DataFrame, last_month="2026-
         F.coalesce("active_outlets", F.lit(0).cast("bigint")).alias("active_outlets"),
         (F.coalesce("active_outlets", F.lit(0)) / F.col("cohort_size")).alias("retention"),
     )
+
+
+# Reference SQL (DuckDB) over the purchase-line CTEs of ``purchases``.
+def _with_purchases(body: str) -> str:
+    from shelfwise.operators.purchases import purchase_ctes
+
+    return "WITH " + purchase_ctes() + body
+
+
+OUTLET_SUMMARY_SQL = _with_purchases("""
+SELECT outlet_id, area_id, count(DISTINCT invoice_id)::BIGINT AS invoices,
+       count(DISTINCT product_id)::BIGINT AS products, sum(qty)::BIGINT AS qty_total,
+       sum(coalesce(line_amount, 0))::DECIMAL(24,2) AS sales_amount,
+       min(invoice_ts) AS first_purchase_ts, max(invoice_ts) AS last_purchase_ts,
+       date_diff('day', CAST(max(invoice_ts) AS DATE), DATE '2026-07-01')::INTEGER AS days_since_last
+FROM purchase_lines GROUP BY outlet_id, area_id""")
+
+MONTHLY_AREA_SALES_SQL = _with_purchases("""
+SELECT area_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month,
+       count(DISTINCT invoice_id)::BIGINT AS invoices, count(DISTINCT outlet_id)::BIGINT AS buying_outlets,
+       sum(coalesce(line_amount, 0))::DECIMAL(24,2) AS sales_amount
+FROM purchase_lines GROUP BY ALL""")
+
+SALES_ROLLUP_SQL = _with_purchases("""
+SELECT (3 - grouping(zone) - grouping(area_id) - grouping(category))::INTEGER AS level,
+       zone, area_id, category, count(DISTINCT invoice_id)::BIGINT AS invoices,
+       sum(coalesce(line_amount, 0))::DECIMAL(24,2) AS sales_amount
+FROM purchase_lines JOIN sales_areas USING (area_id) JOIN products USING (product_id)
+GROUP BY ROLLUP (zone, area_id, category)""")
+
+ROLLING_90_DAY_SQL = _with_purchases(""",
+daily AS (SELECT outlet_id, CAST(invoice_ts AS DATE) AS purchase_date,
+                 sum(coalesce(line_amount, 0))::DECIMAL(24,2) AS day_sales
+          FROM purchase_lines GROUP BY ALL)
+SELECT d.outlet_id, d.purchase_date, d.day_sales, sum(e.day_sales)::DECIMAL(34,2) AS sales_90d,
+       count(*)::BIGINT AS purchase_days_90d
+FROM daily d JOIN daily e ON e.outlet_id = d.outlet_id
+     AND e.purchase_date BETWEEN d.purchase_date - INTERVAL 89 DAY AND d.purchase_date
+GROUP BY d.outlet_id, d.purchase_date, d.day_sales""")
+
+CATEGORY_SHARE_SQL = _with_purchases(""",
+t AS (SELECT zone, category, sum(coalesce(line_amount, 0))::DECIMAL(24,2) AS sales_amount
+      FROM purchase_lines JOIN sales_areas USING (area_id) JOIN products USING (product_id) GROUP BY ALL)
+SELECT zone, category, sales_amount,
+       CASE WHEN sum(sales_amount) OVER (PARTITION BY zone) <> 0
+            THEN sales_amount::DOUBLE / (sum(sales_amount) OVER (PARTITION BY zone))::DOUBLE END AS share
+FROM t""")
+
+WHITESPACE_SQL = _with_purchases(""",
+g AS (SELECT product_id, count(DISTINCT outlet_id)::BIGINT AS global_buyers FROM purchases GROUP BY product_id),
+r AS (SELECT *, row_number() OVER (ORDER BY global_buyers DESC, product_id)::INTEGER AS global_rank FROM g)
+SELECT a.area_id, r.product_id, r.global_rank, r.global_buyers
+FROM sales_areas a, r
+WHERE r.global_rank <= 50
+  AND NOT EXISTS (SELECT 1 FROM purchases p WHERE p.area_id = a.area_id AND p.product_id = r.product_id)""")
+
+OUTLETS_WITHOUT_PURCHASES_SQL = _with_purchases("""
+SELECT outlet_id, area_id, opened_on FROM outlets
+WHERE status = 'active' AND area_id IN (SELECT area_id FROM sales_areas)
+  AND outlet_id NOT IN (SELECT outlet_id FROM purchases)""")
+
+REORDER_INTERVAL_SQL = _with_purchases("""
+SELECT outlet_id, product_id, count(DISTINCT CAST(invoice_ts AS DATE))::BIGINT AS purchase_days,
+       min(CAST(invoice_ts AS DATE)) AS first_date, max(CAST(invoice_ts AS DATE)) AS last_date,
+       date_diff('day', min(CAST(invoice_ts AS DATE)), max(CAST(invoice_ts AS DATE)))::DOUBLE
+           / (count(DISTINCT CAST(invoice_ts AS DATE)) - 1) AS mean_interval_days
+FROM purchase_lines GROUP BY outlet_id, product_id
+HAVING count(DISTINCT CAST(invoice_ts AS DATE)) >= 2""")
+
+ADOPTION_SQL = _with_purchases(""",
+f AS (SELECT outlet_id, product_id, CAST(date_trunc('month', min(invoice_ts)) AS DATE) AS month
+      FROM purchase_lines GROUP BY ALL),
+m AS (SELECT product_id, month, count(*)::BIGINT AS new_outlets FROM f GROUP BY ALL)
+SELECT product_id, month, new_outlets,
+       (sum(new_outlets) OVER (PARTITION BY product_id ORDER BY month))::BIGINT AS cumulative_outlets
+FROM m""")
+
+RETURN_RATE_SQL = _with_purchases(""",
+l AS (SELECT d.product_id, d.qty, c.doc_type FROM distinct_lines d JOIN current_invoices c USING (invoice_id)
+      WHERE c.status = 'posted' AND c.invoice_ts >= TIMESTAMP '2024-01-01' AND c.invoice_ts < TIMESTAMP '2026-07-01'
+        AND d.product_id IN (SELECT product_id FROM products)),
+s AS (SELECT product_id, coalesce(sum(qty) FILTER (WHERE doc_type = 'INV'), 0)::BIGINT AS sold_qty,
+             coalesce(-sum(qty) FILTER (WHERE doc_type = 'CN'), 0)::BIGINT AS returned_qty
+      FROM l GROUP BY product_id)
+SELECT product_id, sold_qty, returned_qty,
+       CASE WHEN sold_qty <> 0 THEN returned_qty / sold_qty END AS return_rate FROM s""")
+
+COHORT_RETENTION_SQL = _with_purchases(""",
+m AS (SELECT DISTINCT outlet_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month FROM purchase_lines),
+c AS (SELECT outlet_id, min(month) AS cohort_month FROM m GROUP BY outlet_id),
+sizes AS (SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM c GROUP BY ALL),
+grid AS (SELECT cohort_month, cohort_size, unnest(range(0, date_diff('month', cohort_month, DATE '2026-06-01') + 1)) AS month_offset FROM sizes),
+act AS (SELECT c.cohort_month, date_diff('month', c.cohort_month, m.month) AS month_offset, count(*)::BIGINT AS active_outlets
+        FROM m JOIN c USING (outlet_id) GROUP BY ALL)
+SELECT g.cohort_month, g.month_offset::INTEGER AS month_offset, g.cohort_size,
+       coalesce(a.active_outlets, 0)::BIGINT AS active_outlets,
+       coalesce(a.active_outlets, 0) / g.cohort_size AS retention
+FROM grid g LEFT JOIN act a USING (cohort_month, month_offset)""")

@@ -151,3 +151,56 @@ def late_arrival_report(invoices: DataFrame, late_after_days: int = 2) -> DataFr
             "max_delay_days",
         )
     )
+
+
+# Reference SQL (DuckDB, tables as views under their own names).
+_CURRENT_CTE = """current_invoices AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY invoice_id ORDER BY loaded_at DESC, (status = 'void') DESC) AS rn
+        FROM invoices) WHERE rn = 1
+)"""
+
+CURRENT_INVOICES_SQL = f"WITH {_CURRENT_CTE}\nSELECT * FROM current_invoices"
+
+DEDUPED_LINES_SQL = """
+SELECT invoice_id, line_no, any_value(product_id) AS product_id, any_value(qty) AS qty,
+       any_value(unit_price) AS unit_price, any_value(discount_amt) AS discount_amt,
+       any_value(line_amount) AS line_amount, any_value(loaded_at) AS loaded_at, count(*)::BIGINT AS copies
+FROM invoice_lines GROUP BY invoice_id, line_no"""
+
+QUARANTINED_LINES_SQL = f"""WITH {_CURRENT_CTE},
+keyed AS ({DEDUPED_LINES_SQL})
+SELECT * FROM (
+    SELECT k.invoice_id, k.line_no, k.product_id, k.unit_price,
+           CASE WHEN c.invoice_id IS NULL THEN 'no_header'
+                WHEN k.product_id IS NULL THEN 'null_product'
+                WHEN p.product_id IS NULL THEN 'unknown_product'
+                WHEN k.unit_price IS NULL THEN 'null_price'
+                WHEN k.unit_price = 0 THEN 'zero_price'
+                WHEN k.unit_price > 10 * p.list_price THEN 'price_outlier'
+                WHEN c.invoice_ts < TIMESTAMP '2000-01-01' THEN 'bad_date' END AS reason,
+           k.copies
+    FROM keyed k LEFT JOIN current_invoices c USING (invoice_id)
+    LEFT JOIN products p ON p.product_id = k.product_id)
+WHERE reason IS NOT NULL"""
+
+UNMATCHED_TOTALS_SQL = f"""WITH {_CURRENT_CTE},
+lines AS (SELECT DISTINCT invoice_id, line_no, line_amount FROM invoice_lines),
+sums AS (SELECT invoice_id, sum(coalesce(line_amount, 0))::DECIMAL(24,2) AS lines_amount,
+                count(*)::BIGINT AS line_count FROM lines GROUP BY invoice_id)
+SELECT c.invoice_id, c.doc_type, c.status, c.total_amount, s.lines_amount,
+       (c.total_amount - s.lines_amount)::DECIMAL(25,2) AS difference, s.line_count
+FROM current_invoices c JOIN sums s USING (invoice_id)
+WHERE c.total_amount IS NULL OR c.total_amount <> s.lines_amount"""
+
+LATE_HEADERS_BY_LOAD_DAY_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM invoices),
+d AS (SELECT CAST(loaded_at AS DATE) AS load_date,
+             date_diff('day', CAST(invoice_ts AS DATE), CAST(loaded_at AS DATE)) AS delay_days,
+             invoice_ts < TIMESTAMP '2000-01-01' AS bad FROM rows)
+SELECT load_date, count(*)::BIGINT AS header_rows,
+       count(*) FILTER (WHERE NOT bad AND delay_days > 2)::BIGINT AS late_rows,
+       count(*) FILTER (WHERE bad)::BIGINT AS bad_dates,
+       max(delay_days) FILTER (WHERE NOT bad)::INTEGER AS max_delay_days
+FROM d GROUP BY load_date"""

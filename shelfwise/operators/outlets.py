@@ -202,3 +202,51 @@ def duplicate_outlet_candidates(outlets: DataFrame, sales_areas: DataFrame, max_
         .filter(F.col("distance_m") <= max_m)
         .select("outlet_id_a", "outlet_id_b", "area_id", "name_key", "distance_m")
     )
+
+
+# Reference SQL (DuckDB) for the outlet master operators.
+_LAST_CHANGE_CTE = """changes AS (SELECT DISTINCT * FROM outlet_changes)"""
+
+MERGED_MASTER_SQL = f"""WITH {_LAST_CHANGE_CTE},
+relevant AS (
+    SELECT c.* FROM changes c LEFT JOIN outlets o USING (outlet_id)
+    WHERE o.outlet_id IS NULL OR c.changed_at > o.updated_at),
+last AS (
+    SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (
+        PARTITION BY outlet_id ORDER BY changed_at DESC, change_id DESC) AS rn FROM relevant) WHERE rn = 1)
+SELECT coalesce(l.outlet_id, o.outlet_id) AS outlet_id,
+       CASE WHEN l.outlet_id IS NOT NULL THEN l.outlet_code ELSE o.outlet_code END AS outlet_code,
+       CASE WHEN l.outlet_id IS NOT NULL THEN l.outlet_name ELSE o.outlet_name END AS outlet_name,
+       CASE WHEN l.outlet_id IS NOT NULL THEN l.area_id ELSE o.area_id END AS area_id,
+       CASE WHEN l.outlet_id IS NOT NULL THEN l.channel ELSE o.channel END AS channel,
+       CASE WHEN l.outlet_id IS NOT NULL THEN l.latitude ELSE o.latitude END AS latitude,
+       CASE WHEN l.outlet_id IS NOT NULL THEN l.longitude ELSE o.longitude END AS longitude,
+       o.opened_on,
+       CASE WHEN l.outlet_id IS NOT NULL THEN l.status ELSE o.status END AS status,
+       CASE WHEN l.outlet_id IS NOT NULL THEN l.changed_at ELSE o.updated_at END AS updated_at
+FROM outlets o FULL JOIN last l USING (outlet_id)
+WHERE l.op IS NULL OR l.op <> 'D'"""
+
+MASTER_AS_OF_2025_07_SQL = f"""WITH {_LAST_CHANGE_CTE},
+last AS (
+    SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (
+        PARTITION BY outlet_id ORDER BY changed_at DESC, change_id DESC) AS rn
+        FROM changes WHERE changed_at <= TIMESTAMP '2025-07-01') WHERE rn = 1)
+SELECT l.outlet_id, l.outlet_code, l.outlet_name, l.area_id, l.channel, l.latitude, l.longitude,
+       o.opened_on, l.status, l.changed_at AS updated_at
+FROM last l LEFT JOIN outlets o USING (outlet_id) WHERE l.op <> 'D'
+UNION ALL
+SELECT o.* FROM outlets o
+WHERE o.updated_at <= TIMESTAMP '2025-07-01' AND o.outlet_id NOT IN (SELECT outlet_id FROM last)"""
+
+OUTLET_PROBLEMS_SQL = """
+SELECT * FROM (
+    SELECT o.outlet_id, o.area_id,
+           CASE WHEN o.area_id IS NULL THEN 'null_area'
+                WHEN a.area_id IS NULL THEN 'unknown_area'
+                WHEN o.latitude IS NULL OR o.longitude IS NULL THEN 'no_location'
+                WHEN o.latitude = 0.0 AND o.longitude = 0.0 THEN 'zero_location'
+                WHEN o.latitude < 5 OR o.latitude > 21 OR o.longitude < 97 OR o.longitude > 106
+                     THEN 'out_of_range' END AS reason
+    FROM outlets o LEFT JOIN sales_areas a USING (area_id))
+WHERE reason IS NOT NULL"""
