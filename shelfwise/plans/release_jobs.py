@@ -230,3 +230,4 @@ def export_report_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/exports/suggestion_report"
     export_report(suggestion_report(spark, source_dir), root)
     return read_export(spark, root)
+

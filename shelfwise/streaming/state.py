@@ -54,7 +54,11 @@ class VersionedTable:
         return any(b == batch_id for b, _ in self._commits())
 
     def current(self) -> DataFrame:
-        commits = self._commits()
+        return self.as_of(None)
+
+    def as_of(self, batch_id: int | None) -> DataFrame:
+        """Contents as committed by ``batch_id`` (the newest commit not after it; all when None)."""
+        commits = [c for c in self._commits() if batch_id is None or c[0] <= batch_id]
         if not commits:
             return self.spark.createDataFrame([], self.schema)
         folder = commits[-1][1]
