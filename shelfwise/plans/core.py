@@ -19,6 +19,7 @@ from shelfwise.operators import purchases as P
 from shelfwise.operators import quality as Q
 from shelfwise.operators import suggestions as S
 from shelfwise.operators.invoices import current_invoices
+from shelfwise.session import checkpoint_root
 from shelfwise.sources.tables import SourceTables, source_report
 
 
@@ -49,14 +50,25 @@ class Inputs:
     def purchases(self) -> DataFrame:
         return P.summarize_purchases(self.purchase_lines)
 
+    @cached_property
+    def shared_purchases(self) -> DataFrame:
+        """The purchase summary materialised once, for plans that read it several times.
+
+        Ranking, candidate bounds and exclusions each scan the summary with
+        different columns, so Spark cannot reuse one exchange for them; a
+        reliable checkpoint (far smaller than the lines) is read instead.
+        """
+        checkpoint_root(self.tables.invoices.sparkSession)
+        return self.purchases.checkpoint()
+
     @cached_property
     def ranking(self) -> DataFrame:
-        return S.rank_area_products(self.purchases)
+        return S.rank_area_products(self.shared_purchases)
 
     @cached_property
     def suggestions(self) -> DataFrame:
         t = self.tables
-        return S.suggest_products(self.purchases, self.ranking, t.outlets, t.sales_areas, self.n)
+        return S.suggest_products(self.shared_purchases, self.ranking, t.outlets, t.sales_areas, self.n)
 
 
 def load_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,7 +143,9 @@ def top_products_by_rep(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Data-quality violations of the default suggestion result."""
     i = Inputs.read(spark, source_dir)
-    return Q.check_suggestions(i.suggestions, i.purchases, i.tables.outlets, i.tables.products, i.n)
+    # The eight checks each scan the suggestions; materialise them once.
+    suggestions = i.suggestions.checkpoint()
+    return Q.check_suggestions(suggestions, i.shared_purchases, i.tables.outlets, i.tables.products, i.n)
 
 
 def compare_versions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,12 +47,12 @@ def category_share_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def area_whitespace_products(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs.read(spark, source_dir)
-    return A.area_whitespace_products(i.purchases, i.tables.sales_areas)
+    return A.area_whitespace_products(i.shared_purchases, i.tables.sales_areas)
 
 
 def outlets_without_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs.read(spark, source_dir)
-    return A.outlets_without_purchases(i.tables.outlets, i.tables.sales_areas, i.purchases)
+    return A.outlets_without_purchases(i.tables.outlets, i.tables.sales_areas, i.shared_purchases)
 
 
 def lapsed_outlets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,15 +113,15 @@ def cohort_retention_by_first_month(spark: SparkSession, source_dir: str) -> Dat
 # ---------------------------------------------------------------- co-purchase
 
 def co_purchase_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return B.co_purchase_pairs(Inputs.read(spark, source_dir).purchases)
+    return B.co_purchase_pairs(Inputs.read(spark, source_dir).shared_purchases)
 
 
 def item_to_item_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return B.item_to_item(B.co_purchase_pairs(Inputs.read(spark, source_dir).purchases))
+    return B.item_to_item(B.co_purchase_pairs(Inputs.read(spark, source_dir).shared_purchases))
 
 
 def similar_outlets_jaccard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return B.similar_outlets(Inputs.read(spark, source_dir).purchases)
+    return B.similar_outlets(Inputs.read(spark, source_dir).shared_purchases)
 
 
 def _baskets(spark: SparkSession, source_dir: str):
@@ -147,14 +147,14 @@ def association_rule_suggestions(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def product_copurchase_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    pairs = B.co_purchase_pairs(Inputs.read(spark, source_dir).purchases)
+    pairs = B.co_purchase_pairs(Inputs.read(spark, source_dir).shared_purchases)
     return G.weighted_pagerank(pairs, "product_a", "product_b", "shared_outlets").select(
         F.col("node").alias("product_id"), F.col("rank").alias("rank_score")
     )
 
 
 def product_cluster_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    pairs = B.co_purchase_pairs(Inputs.read(spark, source_dir).purchases).filter(F.col("jaccard") >= 0.3)
+    pairs = B.co_purchase_pairs(Inputs.read(spark, source_dir).shared_purchases).filter(F.col("jaccard") >= 0.3)
     return G.connected_components(pairs, "product_a", "product_b").select(
         F.col("node").alias("product_id"), F.col("component").alias("cluster_id"),
         F.col("component_size").alias("cluster_size"),
@@ -162,7 +162,7 @@ def product_cluster_components(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def minhash_similar_outlets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return B.minhash_similar_outlets(Inputs.read(spark, source_dir).purchases)
+    return B.minhash_similar_outlets(Inputs.read(spark, source_dir).shared_purchases)
 
 
 # ---------------------------------------------------------------- sketches
@@ -188,7 +188,7 @@ def stratified_line_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def als_product_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
     i = Inputs.read(spark, source_dir, end=CUTOFF)
-    return M.als_suggestions(i.purchases, S.eligible_outlets(i.tables.outlets, i.tables.sales_areas))
+    return M.als_suggestions(i.shared_purchases, S.eligible_outlets(i.tables.outlets, i.tables.sales_areas))
 
 
 def _lines_until(spark: SparkSession, source_dir: str, end: str) -> DataFrame:
