@@ -176,10 +176,14 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 
-# CSV dialect of the export: RFC 4180 quoting (a quote is escaped by doubling),
-# an unquoted empty field for null and a quoted empty field for "".
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "nullValue": "",
-               "emptyValue": '""', "multiLine": "true"}
+# CSV dialect of the export: UTF-8, RFC 4180 quoting (a quote is escaped by
+# doubling), an unquoted empty field for null and a quoted empty field for "".
+# On reading, the CSV parser hands an unquoted empty field over as the null
+# marker and a quoted one as "", and Spark turns only the marker into null.
+CSV_NULL_MARKER = "__shelfwise_null__"
+CSV_COMMON = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
+CSV_WRITE = {**CSV_COMMON, "nullValue": "", "emptyValue": '""'}
+CSV_READ = {**CSV_COMMON, "nullValue": CSV_NULL_MARKER, "emptyValue": "", "multiLine": "true"}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -199,9 +203,8 @@ def export_report(report: DataFrame, export_root: str) -> str:
     run = new_version_name("export_")
     target = f"{export_root.rstrip('/')}/{run}"
     writer = report.repartition("area_code").write.partitionBy("area_code")
-    for key, value in CSV_OPTIONS.items():
-        if key != "multiLine":
-            writer = writer.option(key, value)
+    for key, value in CSV_WRITE.items():
+        writer = writer.option(key, value)
     writer.csv(target)
     fs, marker = _fs(spark, f"{export_root.rstrip('/')}/_current/{run}")
     fs.create(marker, False).close()
@@ -218,7 +221,7 @@ def current_export(spark: SparkSession, export_root: str) -> str:
 
 def read_export(spark: SparkSession, export_root: str) -> DataFrame:
     reader = spark.read.schema(REPORT_SCHEMA)
-    for key, value in CSV_OPTIONS.items():
+    for key, value in CSV_READ.items():
         reader = reader.option(key, value)
     return reader.csv(current_export(spark, export_root)).select(*[f.name for f in REPORT_SCHEMA])
 
