@@ -65,11 +65,13 @@ def _check_name(version: str) -> str:
 class Store:
     """Catalog database holding versioned tables, their logs and the stable views."""
 
-    def __init__(self, spark: SparkSession, database: str):
+    def __init__(self, spark: SparkSession, database: str, root: str | None = None):
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
             raise ValueError(f"bad database name {database!r}")
         self.spark = spark
         self.database = database
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        self.root = (root or f"{warehouse}/{database}_versions").rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     def name(self, table: str, version: str | None = None) -> str:
@@ -85,12 +87,13 @@ class Store:
         """Write a version's table unless an earlier attempt already committed it; read it back.
 
         The catalog entry appears only after the data is committed, so an
-        existing entry is a finished step.  A missing one is written with
-        overwrite semantics, so files left by a write that never committed
-        cannot block the retry.
+        existing entry is a finished step.  Each attempt writes to a folder
+        of its own under the store root, so files left by an attempt that
+        never committed neither block the retry nor get overwritten.
         """
         if not self.exists(table, version):
-            df.write.mode("overwrite").format("parquet").saveAsTable(self.name(table, version))
+            location = f"{self.root}/{table}_{_check_name(version)}/{uuid.uuid4().hex}"
+            df.write.format("parquet").option("path", location).saveAsTable(self.name(table, version))
         return self.table(table, version)
 
     def _log(self, table: str, version: str, step: str) -> None:
@@ -207,7 +210,9 @@ def rollback_reports(store: Store, version: str, n: int = 10) -> DataFrame:
 def purge_old_versions(store: Store, keep: int) -> DataFrame:
     """Drop the tables of complete versions beyond the newest ``keep``, never a published one.
 
-    Returns one row per complete version with ``kept`` or ``purged``.
+    Version tables are external, so dropping them removes them from the
+    catalog and the logs and leaves their files to the storage retention
+    policy.  Returns one row per complete version with ``kept`` or ``purged``.
     """
     if keep < 0:
         raise ValueError("keep must be >= 0")
