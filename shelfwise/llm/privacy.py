@@ -85,18 +85,28 @@ def base_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
+def _windows(text: Column, spans: Column, reach: int) -> Column:
+    """For each span a hash of the entity and the ``reach`` characters on either side of it."""
+    def window(s: Column) -> Column:
+        low = F.greatest(F.lit(0), s["start"] - reach)
+        value = F.substring(text, s["start"] + 1, s["end"] - s["start"])
+        return F.struct(
+            F.xxhash64(s["kind"], value).alias("entity"), low.alias("low"), s["end"].alias("end"),
+            F.substring(text, low + 1, s["start"] - low).alias("before"),
+            F.substring(text, s["end"] + 1, F.lit(reach)).alias("after"),
+        )
+
+    return F.transform(spans, window)
+
+
 def _context_terms(found: DataFrame, reach: int) -> DataFrame:
-    """(doc, entity, context, term, start, end): the whole words within ``reach`` characters of each entity."""
-    at = found.where(F.size("spans") > 0).select("doc", "text", F.explode("spans").alias("s"))
-    low = F.greatest(F.lit(0), F.col("s.start") - reach)
-    before = F.substring("text", low + 1, F.col("s.start") - low)
-    after = F.substring("text", F.col("s.end") + 1, F.lit(reach))
-    value = F.substring("text", F.col("s.start") + 1, F.col("s.end") - F.col("s.start"))
-    sides = F.array(F.struct(low.alias("from"), before.alias("part"), (low > 0).alias("cut_first"),
-                             F.lit(False).alias("cut_last")),
-                    F.struct(F.col("s.end").alias("from"), after.alias("part"), F.lit(False).alias("cut_first"),
-                             (F.length(after) == reach).alias("cut_last")))
-    parts = at.select("doc", F.xxhash64("s.kind", value).alias("entity"), F.xxhash64(before, after).alias("context"),
+    """(doc, entity, context, term, start, end): the whole words in the windows around each entity."""
+    at = found.select("doc", F.explode("windows").alias("w")).select("doc", "w.*")
+    sides = F.array(F.struct(F.col("low").alias("from"), F.col("before").alias("part"),
+                             (F.col("low") > 0).alias("cut_first"), F.lit(False).alias("cut_last")),
+                    F.struct(F.col("end").alias("from"), F.col("after").alias("part"), F.lit(False).alias("cut_first"),
+                             (F.length("after") == reach).alias("cut_last")))
+    parts = at.select("doc", "entity", F.xxhash64("before", "after").alias("context"),
                       F.explode(sides).alias("side")).select("doc", "entity", "context", "side.*")
     words = parts.withColumn("w", F.explode(_spans(F.col("part"), WORD, TERM, lambda m: F.lit(True))))
     whole = ~(F.col("cut_first") & (F.col("w.start") == 0)) & ~(F.col("cut_last") & (F.col("w.end") == F.length("part")))
@@ -144,10 +154,12 @@ def personal_data(
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     found = texts.withColumn("text_hash", F.xxhash64("text")).withColumn("spans", base_spans(F.col("text")))
-    # Only the texts that hold personal data are kept beside the spans.
-    found = stored(found.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal-data")
+    found = stored(
+        found.select("doc_id", "text_hash", "spans", _windows(F.col("text"), F.col("spans"), reach).alias("windows")),
+        "personal-data",
+    )
     doc = F.struct("doc_id", "text_hash").alias("doc")
-    near = stored(_context_terms(found.select(doc, "text", "spans").dropDuplicates(["doc"]), reach), "entity-contexts")
+    near = stored(_context_terms(found.where(F.size("spans") > 0).select(doc, "windows").dropDuplicates(["doc"]), reach), "entity-contexts")
     reveals = stored(revealing_terms(near, texts, contexts, generalise_bits), "revealing-terms")
     added = near.join(reveals, ["term", "entity"]).groupBy("doc", "start", "end").agg(F.min("left_bits").alias("left"))
     terms = stored(
