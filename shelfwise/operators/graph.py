@@ -19,7 +19,7 @@ def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component, component_size) for every node with an edge; component = smallest node id.
 
     Minimum-label propagation along edges, alternated with pointer jumping
@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     checkpoint_root(edges.sparkSession)
     links = _undirected(edges, src, dst).checkpoint()
     labels = links.select(F.col("src").alias("node")).distinct().withColumn("comp", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         pushed = links.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "comp"
         )
@@ -45,10 +46,6 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .count()
         )
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("comp").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "comp").select(
         "node", F.col("comp").alias("component"), F.col("size").cast("bigint").alias("component_size")
@@ -63,13 +60,13 @@ def weighted_pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     rounds_per_check: int = 10,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """(node, rank) of the undirected weighted graph, by power iteration to a fixed point.
 
     r(v) = (1 - d) / N + d * sum_u r(u) * w(u, v) / W(u), W(u) = u's total edge
     weight.  Rounds are chained in blocks; after each block the ranks are
-    checkpointed and the L1 change over the block decides convergence.
+    checkpointed and the L1 change over the block decides convergence: it ends
+    below ``tol``, or where rounding keeps the change from falling further.
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
@@ -82,8 +79,8 @@ def weighted_pagerank(
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     base = (1.0 - damping) / total
     ranks = nodes.withColumn("rank", F.lit(1.0 / total)).checkpoint()
-    done = 0
-    while done < max_rounds:
+    before = float("inf")
+    while True:
         start = ranks
         for _ in range(rounds_per_check):
             flow = trans.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
@@ -93,12 +90,12 @@ def weighted_pagerank(
                 "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
             )
         ranks = ranks.checkpoint()
-        done += rounds_per_check
         delta = (
             ranks.join(start.withColumnRenamed("rank", "_old"), "node")
             .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("d"))
             .first()["d"]
         )
-        if delta is not None and delta < tol:
+        if delta < tol or delta >= before:
             break
+        before = delta
     return ranks

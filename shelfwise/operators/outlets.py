@@ -131,7 +131,8 @@ def validate_outlets(outlets: DataFrame, sales_areas: DataFrame) -> DataFrame:
 def clean_outlet_master(outlets: DataFrame, sales_areas: DataFrame) -> DataFrame:
     """Outlet master with tidy names and channels, unknown areas and unusable points set to null."""
     known = sales_areas.select("area_id", F.lit(True).alias("_known_area"))
-    bad_point = location_problem(F.col("latitude"), F.col("longitude")).isNotNull()
+    # An outlet whose area is missing or unknown keeps its point, from which an area can be proposed.
+    bad_point = F.col("_known_area").isNotNull() & location_problem(F.col("latitude"), F.col("longitude")).isNotNull()
     return outlets.join(known, "area_id", "left").select(
         "outlet_id",
         "outlet_code",

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def approx_distinct_buyers(purchase_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying outlets per (area, product), one HLL++ sketch per group."""
+def approx_distinct_buyers(purchase_lines: DataFrame, log_buckets: int = 13) -> DataFrame:
+    """Estimated distinct buying outlets per (area, product), one HyperLogLog sketch per group.
+
+    The sketch lists the hashes themselves while there are few, so small counts are exact.
+    """
     return purchase_lines.groupBy("area_id", "product_id").agg(
-        F.approx_count_distinct("outlet_id", rsd).cast("bigint").alias("approx_buyers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("outlet_id", log_buckets)).cast("bigint").alias("approx_buyers")
     )
 
 

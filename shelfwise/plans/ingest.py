@@ -100,10 +100,9 @@ class InvoiceIntake:
         self.progress.commit(progress, k)
         return True
 
-    def run_all(self, invoices: DataFrame, lines: DataFrame, max_loads: int | None = None, max_runs: int = 100000) -> DataFrame:
-        for _ in range(max_runs):
-            if not self.run_once(invoices, lines, max_loads):
-                break
+    def run_all(self, invoices: DataFrame, lines: DataFrame, max_loads: int | None = None) -> DataFrame:
+        while self.run_once(invoices, lines, max_loads):
+            pass
         return self.clean.current()
 
 

@@ -34,6 +34,7 @@ from shelfwise.sources.tables import SourceTables
 
 DIMENSIONS = ("outlets", "products", "sales_areas")
 REPORT_VIEWS = ("suggestion_report", "top10_products_by_area")
+LOG_SCHEMA = "version string, step string, logged_at timestamp_ntz, location string"
 
 
 class VersionExistsError(RuntimeError):
@@ -78,9 +79,25 @@ class Store:
         return f"{self.database}.{table}_{_check_name(version)}" if version else f"{self.database}.{table}"
 
     def exists(self, table: str, version: str | None = None) -> bool:
-        return self.spark.catalog.tableExists(self.name(table, version))
+        """Whether a version's table was committed, by this session or an earlier one.
+
+        A catalog that does not outlive its session forgets the tables, so a
+        table found only in the table log is registered again.
+        """
+        name = self.name(table, version)
+        if self.spark.catalog.tableExists(name):
+            return True
+        if version is None or not self._has_log("table_log"):
+            return False
+        known = self._log_rows("table_log").filter((F.col("version") == version) & (F.col("step") == table))
+        last = known.orderBy(F.col("logged_at").desc()).first()
+        if last is None or last.location is None:
+            return False
+        self.spark.catalog.createTable(name, path=last.location, source="parquet")
+        return True
 
     def table(self, table: str, version: str | None = None) -> DataFrame:
+        self.exists(table, version)
         return self.spark.table(self.name(table, version))
 
     def write_once(self, df: DataFrame, table: str, version: str) -> DataFrame:
@@ -94,14 +111,22 @@ class Store:
         if not self.exists(table, version):
             location = f"{self.root}/{table}_{_check_name(version)}/{uuid.uuid4().hex}"
             df.write.format("parquet").option("path", location).saveAsTable(self.name(table, version))
+            self._log("table_log", version, table, location)
         return self.table(table, version)
 
-    def _log(self, table: str, version: str, step: str) -> None:
+    def _log(self, table: str, version: str, step: str, location: str | None = None) -> None:
+        """Append to a log kept as plain files under the store root, which every later session can read."""
         row = self.spark.createDataFrame(
-            [(version, step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version string, step string, logged_at timestamp_ntz",
+            [(version, step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), location)], LOG_SCHEMA
         )
-        row.write.mode("append").format("parquet").saveAsTable(self.name(table))
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_{table}")
+
+    def _has_log(self, table: str) -> bool:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_{table}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+    def _log_rows(self, table: str) -> DataFrame:
+        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_{table}")
 
     def log_refresh(self, version: str, step: str) -> None:
         self._log("refresh_log", version, step)
@@ -110,9 +135,9 @@ class Store:
         self._log("publish_log", version, "published")
 
     def _logged(self, table: str, step: str) -> DataFrame:
-        if not self.exists(table):
+        if not self._has_log(table):
             return self.spark.createDataFrame([], "version string, logged_at timestamp_ntz")
-        return self.table(table).filter(F.col("step") == step).groupBy("version").agg(
+        return self._log_rows(table).filter(F.col("step") == step).groupBy("version").agg(
             F.max("logged_at").alias("logged_at")
         )
 
@@ -224,7 +249,7 @@ def purge_old_versions(store: Store, keep: int) -> DataFrame:
         if i < keep or row.version in published or row.version in current:
             actions.append((row.version, "kept"))
             continue
-        for table in (*DIMENSIONS, "purchases", "suggestions", "suggestion_report", "top10_products_by_area"):
+        for table in (*DIMENSIONS, "purchases", "suggestions", "suggestion_report", "top10_products_by_area", "outlet_master"):
             store.spark.sql(f"DROP TABLE IF EXISTS {store.name(table, row.version)}")
         store.log_refresh(row.version, "purged")
         actions.append((row.version, "purged"))

@@ -182,7 +182,10 @@ REPORT_SCHEMA = T.StructType(
 # marker and a quoted one as "", and Spark turns only the marker into null.
 CSV_NULL_MARKER = "__shelfwise_null__"
 CSV_COMMON = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
-CSV_WRITE = {**CSV_COMMON, "nullValue": "", "emptyValue": '""'}
+CSV_WRITE = {
+    **CSV_COMMON, "nullValue": "", "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 CSV_READ = {**CSV_COMMON, "nullValue": CSV_NULL_MARKER, "emptyValue": "", "multiLine": "true"}
 
 

@@ -77,3 +77,21 @@ def test_rollback_and_purge(spark, store):
     assert actions["a"] == "kept" and actions["b"] == "kept" and actions["d"] == "kept"
     assert actions["c"] == "purged" and not store.exists("suggestions", "c")
     assert store.complete_versions().filter(F.col("version") == "c").count() == 0
+
+
+def test_versions_survive_a_new_catalog(spark, store):
+    """A later session over the same warehouse publishes, rolls back and purges what an earlier one stored."""
+    t = hand_tables(spark)
+    for version in ("v1", "v2", "v3"):
+        R.refresh_suggestions(store, t, version, n=2)
+    first = _rows(R.publish_reports(store, "v1", n=2))
+    spark.sql(f"DROP DATABASE {store.database} CASCADE")  # the catalog forgets; the files stay
+    later = R.Store(spark, store.database)
+    with pytest.raises(R.VersionExistsError):
+        R.refresh_suggestions(later, t, "v2", n=2)
+    R.publish_reports(later, "v2", n=2)
+    assert later.view_target("top10_products_by_area") == "v2"
+    assert _rows(R.rollback_reports(later, "v1", n=2)) == first
+    R.refresh_suggestions(later, t, "v4", n=2)
+    actions = {r.version: r.action for r in R.purge_old_versions(later, 1).collect()}
+    assert actions == {"v1": "kept", "v2": "kept", "v3": "purged", "v4": "kept"}
