@@ -91,7 +91,7 @@ class Store:
             return False
         known = self._log_rows("table_log").filter((F.col("version") == version) & (F.col("step") == table))
         last = known.orderBy(F.col("logged_at").desc()).first()
-        if last is None or last.location is None:
+        if last is None or self._logged("refresh_log", "purged").filter(F.col("version") == version).count():
             return False
         self.spark.catalog.createTable(name, path=last.location, source="parquet")
         return True
