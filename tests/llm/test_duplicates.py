@@ -169,6 +169,42 @@ def test_bands_reach_their_recall():
         a = words(104, seed).split()
         b = a.copy()
         b[50], b[-1] = "x", "y"  # 94 of 106 shingles are shared
-        keys = [set(enumerate(passages.band_keys(passages.shingle_hashes(w), 6))) for w in (a, b)]
-        met += bool(keys[0] & keys[1])
+        keys = passages.band_keys([passages.shingle_hashes(a), passages.shingle_hashes(b)], 6)
+        met += bool((keys[0] == keys[1]).any())
     assert met >= 196
+
+
+def shingles(text: str) -> set[tuple[str, ...]]:
+    w = text.split()
+    return set(zip(*(w[i:] for i in range(5))))
+
+
+def test_links_in_a_bucket_equal_brute_force():
+    pick = random.Random(8)
+    sets = [sorted(pick.sample(range(6000), 5000)) for _ in range(3)]
+    sets += [s[:-pick.randint(1, 1500)] for s in sets for _ in range(6)]
+    root, member = passages.near_in_bucket(np.array([len(s) for s in sets]), np.concatenate(sets), 0.8)
+    got = {a: {a} for a in range(len(sets))}
+    for a, b in zip(root.tolist(), member.tolist()):
+        got[a].add(b)
+    near = lambda a, b: len(set(sets[a]) & set(sets[b])) >= 0.8 * len(set(sets[a]) | set(sets[b]))
+    expected = reach(range(len(sets)), near)
+    assert {b: a for a, found in got.items() for b in found if a == min(found) and (len(found) > 1 or expected[b] == b)} == expected
+
+
+def test_many_near_copies_of_one_passage(spark):
+    """More different copies than a bucket compares at once: those like the passage end in one group."""
+    base, pick = words(100, 9).split(), random.Random(9)
+    texts = {}
+    for i in range(900):
+        copy = base.copy()
+        for at in pick.sample(range(100), 1 + i % 8):
+            copy[at] = f"edit{i}"
+        texts[i] = " ".join(copy)
+    sets = {i: shingles(t) for i, t in texts.items()}
+    expected = reach(texts, lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]))
+    rows = passages.repeated_passages(docs(spark, texts)).collect()
+    heads = {r.passage_id: r.doc_id for r in rows if r.kept}
+    got = {i: i for i in texts} | {r.doc_id: heads[r.passage_id] for r in rows}
+    assert all(expected[i] == expected[head] for i, head in got.items())
+    assert sum(got[i] == expected[i] for i in texts) >= 0.98 * len(texts)
