@@ -14,6 +14,7 @@ from shelfwise.llm.storage import stored, table
 from shelfwise.session import ship_package
 
 DIMENSIONS = ("source", "lang", "topic")
+RELAX = 1.3  # power of each scaling factor while raking; above 1 it takes about half the sweeps
 
 
 def with_vocabulary(docs: DataFrame, id_col: str, text_col: str, topics: int) -> DataFrame:
@@ -63,11 +64,13 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     Iterative proportional fitting: for each dimension in turn, weights are
     scaled by target over present share.  It ends when no share is off by more
     than ``tolerance`` of its target, or, if the targets contradict each other,
-    when the greatest error no longer falls.  Values without a target get
-    weight 0.
+    when the greatest error no longer falls.  After the first sweep the factors
+    are raised to ``RELAX``; should the error not fall then, plain factors
+    finish the work.  Values without a target get weight 0.
     """
     total = float(cells.agg(F.sum("tokens")).first()[0] or 0)
     cells, before = cells.withColumn("weight", F.lit(1.0)), float("inf")
+    power, relaxed = 1.0, RELAX
     while total:
         for name, target in targets.items():
             mass = cells.groupBy(F.col(name).alias("value")).agg(F.sum(F.col("tokens") * F.col("weight")).alias("mass"))
@@ -78,13 +81,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
             )
             cells = stored(
                 cells.drop(f"{name}_scale").join(scale, name)
-                .withColumn("weight", F.col("weight") * F.col(f"{name}_scale")), "cells",
+                .withColumn("weight", F.col("weight") * F.pow(f"{name}_scale", F.lit(power))), "cells",
             )
         scales = F.array(*(F.when(F.col(f"{name}_scale") > 0, F.abs(F.col(f"{name}_scale") - 1)) for name in targets))
         off = cells.agg(F.max(F.array_max(scales))).first()[0] or 0.0
-        if off <= tolerance or off >= 0.99 * before:
+        if off <= tolerance:
             break
-        before = off
+        if off >= 0.99 * before:
+            if power == 1.0:
+                break
+            relaxed = 1.0
+        power, before = relaxed, off
     return cells.drop(*(f"{name}_scale" for name in targets))
 
 
