@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfwise.operators import invoices as I
 from shelfwise.operators import outlets as O
 from shelfwise.operators.invoices import current_invoices, distinct_lines
+from shelfwise.plans.release import Store, new_version_name
+from shelfwise.plans.release_jobs import DATABASE
 from shelfwise.sources.tables import load_table
 
 
@@ -16,20 +18,20 @@ def dedupe_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.dedupe_invoice_lines(load_table(spark, source_dir, "invoice_lines"))
 
 
-def quarantine_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Line keys that cannot count as purchases, with the first reason found."""
-    return I.quarantine_invoice_lines(
-        load_table(spark, source_dir, "invoice_lines"),
-        load_table(spark, source_dir, "invoices"),
-        load_table(spark, source_dir, "products"),
-    )
+def store_line_split(
+    store: Store, lines: DataFrame, invoices: DataFrame, products: DataFrame, version: str
+) -> tuple[DataFrame, DataFrame]:
+    """(quarantined line keys with reasons, clean distinct lines without them), each stored as the version's table."""
+    bad = store.write_once(I.quarantine_invoice_lines(lines, invoices, products), "quarantined_lines", version)
+    lines = distinct_lines(lines)
+    same = lines["invoice_id"].eqNullSafe(bad["invoice_id"]) & lines["line_no"].eqNullSafe(bad["line_no"])
+    return bad, store.write_once(lines.join(bad, same, "left_anti"), "clean_lines", version)
 
 
-def split_quarantine(lines: DataFrame, invoices: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quarantined line keys with reasons, clean distinct lines without them)."""
-    bad = I.quarantine_invoice_lines(lines, invoices, products)
-    clean = distinct_lines(lines).join(bad.select("invoice_id", "line_no"), ["invoice_id", "line_no"], "left_anti")
-    return bad, clean
+def quarantine_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line keys that cannot count as purchases, with the first reason found; they and the clean lines are stored."""
+    lines, invoices, products = (load_table(spark, source_dir, n) for n in ("invoice_lines", "invoices", "products"))
+    return store_line_split(Store(spark, DATABASE), lines, invoices, products, new_version_name())[0]
 
 
 def reconcile_invoice_totals(spark: SparkSession, source_dir: str) -> DataFrame:
