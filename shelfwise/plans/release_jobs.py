@@ -205,7 +205,8 @@ def export_report(report: DataFrame, export_root: str) -> str:
     spark = report.sparkSession
     run = new_version_name("export_")
     target = f"{export_root.rstrip('/')}/{run}"
-    writer = report.repartition("area_code").write.partitionBy("area_code")
+    # Rows of an area stay together, but an area too large for one task is split over several.
+    writer = report.hint("rebalance", "area_code").write.partitionBy("area_code")
     for key, value in CSV_WRITE.items():
         writer = writer.option(key, value)
     writer.csv(target)

@@ -26,3 +26,20 @@ def test_round_trip_with_awkward_text(spark, scratch_dir):
     second = export_report(report.filter(F.col("area_id") == 1), root)
     assert current_export(spark, root) == second
     assert read_export(spark, root).count() == report.filter(F.col("area_id") == 1).count()
+
+
+def test_a_large_area_is_written_by_several_tasks(spark, scratch_dir):
+    values = {"area_code": F.lit("EA-001"), "outlet_id": F.col("id"), "outlet_name": F.sha2(F.col("id").cast("string"), 512)}
+    report = spark.range(0, 20_000, numPartitions=16).select(
+        *(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in REPORT_SCHEMA)
+    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        export_report(report, f"{scratch_dir}/export")
+    finally:
+        spark.conf.set(size, before)
+    back = read_export(spark, f"{scratch_dir}/export")
+    assert back.count() == 20_000
+    assert len(back.inputFiles()) > 1
