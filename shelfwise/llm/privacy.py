@@ -85,92 +85,99 @@ def base_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _windows(text: Column, spans: Column, reach: int) -> Column:
-    """For each span a hash of the entity and the ``reach`` characters on either side of it."""
-    def window(s: Column) -> Column:
-        low = F.greatest(F.lit(0), s["start"] - reach)
-        value = F.substring(text, s["start"] + 1, s["end"] - s["start"])
-        return F.struct(
-            F.xxhash64(s["kind"], value).alias("entity"), low.alias("low"), s["end"].alias("end"),
-            F.substring(text, low + 1, s["start"] - low).alias("before"),
-            F.substring(text, s["end"] + 1, F.lit(reach)).alias("after"),
-        )
+def _entities(text: Column, spans: Column) -> Column:
+    """A hash for each different entity among the spans."""
+    value = lambda s: F.substring(text, s["start"] + 1, s["end"] - s["start"])
+    return F.array_distinct(F.transform(spans, lambda s: F.xxhash64(s["kind"], value(s))))
 
-    return F.transform(spans, window)
-
-
-def _context_terms(found: DataFrame, reach: int) -> DataFrame:
-    """(doc, entity, context, term, start, end): the whole words in the windows around each entity."""
-    at = found.select("doc", F.explode("windows").alias("w")).select("doc", "w.*")
-    sides = F.array(F.struct(F.col("low").alias("from"), F.col("before").alias("part"),
-                             (F.col("low") > 0).alias("cut_first"), F.lit(False).alias("cut_last")),
-                    F.struct(F.col("end").alias("from"), F.col("after").alias("part"), F.lit(False).alias("cut_first"),
-                             (F.length("after") == reach).alias("cut_last")))
-    parts = at.select("doc", "entity", F.xxhash64("before", "after").alias("context"),
-                      F.explode(sides).alias("side")).select("doc", "entity", "context", "side.*")
-    words = parts.withColumn("w", F.explode(_spans(F.col("part"), WORD, TERM, lambda m: F.lit(True))))
-    whole = ~(F.col("cut_first") & (F.col("w.start") == 0)) & ~(F.col("cut_last") & (F.col("w.end") == F.length("part")))
-    return words.where(whole).select(
-        "doc", "entity", "context",
-        F.lower(F.substring("part", F.col("w.start") + 1, F.col("w.end") - F.col("w.start"))).alias("term"),
-        (F.col("from") + F.col("w.start")).alias("start"), (F.col("from") + F.col("w.end")).alias("end"),
-    )
+
+def _text_terms(texts: DataFrame) -> DataFrame:
+    """(text_hash, term): the different lower-case words of each text, without those in e-mail addresses.
+
+    The other kinds of personal data hold no letters.
+    """
+    outside = F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", PATTERNS["email"], " ")).otherwise(F.col("text"))
+    words = F.array_distinct(F.transform(F.split(outside, r"\P{L}+"), F.lower))
+    return texts.select("text_hash", F.explode(words).alias("term")).where("term != ''")
 
 
-def revealing_terms(near: DataFrame, texts: DataFrame, contexts: int, bits: float) -> DataFrame:
-    """(term, entity, left_bits): words that leave at most ``bits`` bits of doubt about an entity.
+def revealing_terms(holders: DataFrame, texts: DataFrame, bits: float) -> DataFrame:
+    """(text_hash, term, left_bits): words that leave at most ``bits`` bits of doubt about an entity of their text.
 
-    The doubt is -log2 of the share of all the word's uses in the corpus that
-    stand near the entity.  A word must do so in ``contexts`` different
-    contexts, so that chance neighbours and copied texts prove nothing.
+    ``texts`` has (text_hash, text), each text once, so that copies prove
+    nothing; ``holders`` those with personal data, and their ``entities``.  The
+    doubt is -log2 of the share of the word's texts that hold the entity.  The
+    share is smoothed by one more text, which holds the entity with half the
+    rate at which the entity's own texts have the word.  So the only texts of a
+    rare entity count, and chance neighbours of a frequent one do not.
     """
-    pairs = stored(
-        near.groupBy("term", "entity", "context").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("term", "entity").agg(F.sum("n").alias("near"), F.count(F.lit(1)).alias("contexts"))
-        .where(F.col("contexts") >= contexts),
-        "entity-terms",
+    least = 2.0 ** -bits
+    # Entities that stand in the same texts have the same counts and are treated as one.
+    held = holders.select("text_hash", F.explode("entities").alias("entity"))
+    places = stored(held.groupBy("entity").agg(
+        F.count(F.lit(1)).alias("texts"), F.bit_xor("text_hash").alias("places")), "entity-places")
+    groups = stored(held.join(places, "entity").select("text_hash", "texts", "places").distinct(), "entity-groups")
+
+    # Only words that mostly stand in texts with personal data can reveal any.
+    uses = _text_terms(texts).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+    near = _text_terms(holders).groupBy("term").agg(F.count(F.lit(1)).alias("near"))
+    enough = lambda n: F.col(n) + 0.5 >= least * (F.col("uses") + 1)
+    telling = stored(near.join(uses, "term").where(enough("near")).select("term", "uses"), "telling-terms")
+    placed = stored(_text_terms(holders).join(telling, "term"), "placed-terms")
+    pairs = stored(placed.join(groups, "text_hash").where(enough("texts")), "entity-terms")
+
+    both = F.count(F.lit(1))
+    share = (both + both / (2 * F.col("texts"))) / (F.col("uses") + 1)
+    reveals = stored(
+        pairs.groupBy("term", "uses", "texts", "places").agg((-F.log2(share)).alias("left_bits"))
+        .where(F.col("left_bits") <= bits).drop("uses"), "revealing-terms",
     )
-    words = texts.select(F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("term")).where("term != ''")
-    uses = words.groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
-    left = -F.log2(F.least(F.lit(1.0), F.col("near") / F.col("uses")))
-    return pairs.join(uses, "term").select("term", "entity", left.alias("left_bits")).where(F.col("left_bits") <= bits)
+    return pairs.join(reveals, ["term", "texts", "places"]).groupBy("text_hash", "term").agg(
+        F.min("left_bits").alias("left_bits"))
+
+
+def _term_spans(text: Column, spans: Column, terms: Column, removed: Column) -> Column:
+    """array<struct<kind, start, end, remove>> of the words in ``terms`` that stand outside the spans."""
+    found = _spans(text, WORD, TERM, lambda m: F.array_contains(terms, F.lower(m)))
+    free = F.filter(found, lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    word = lambda t: F.lower(F.substring(text, t["start"] + 1, t["end"] - t["start"]))
+    return F.transform(free, lambda t: F.struct(
+        t["kind"].alias("kind"), t["start"].alias("start"), t["end"].alias("end"),
+        F.array_contains(removed, word(t)).alias("remove")))
 
 
 def personal_data(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = 80, contexts: int = 5,
-    generalise_bits: float = 0.5, remove_bits: float = 0.1,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", generalise_bits: float = 0.5, remove_bits: float = 0.1,
 ) -> DataFrame:
     """(doc_id, text_hash, spans, terms), a row for each input row.
 
     ``spans`` lists e-mail addresses, IP addresses, card and phone numbers.
-    ``terms`` lists the words beside them that would still give them away once
-    they are masked, by their co-occurrence in the whole corpus; ``remove`` is
-    true if a word leaves next to no doubt and is to be removed, else a more
+    ``terms`` lists the words of the same text that would still give them away
+    once they are masked, by their co-occurrence in the whole corpus; ``remove``
+    is true if a word leaves next to no doubt and is to be removed, else a more
     general word should stand for it.
 
     A null text counts as empty and has no spans.  Repeated rows get the same
     spans.  ``text_hash`` tells apart rows that repeat an id with another text.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    found = texts.withColumn("text_hash", F.xxhash64("text")).withColumn("spans", base_spans(F.col("text")))
-    found = stored(
-        found.select("doc_id", "text_hash", "spans", _windows(F.col("text"), F.col("spans"), reach).alias("windows")),
-        "personal-data",
-    )
-    doc = F.struct("doc_id", "text_hash").alias("doc")
-    near = stored(_context_terms(found.where(F.size("spans") > 0).select(doc, "windows").dropDuplicates(["doc"]), reach), "entity-contexts")
-    reveals = stored(revealing_terms(near, texts, contexts, generalise_bits), "revealing-terms")
-    added = near.join(reveals, ["term", "entity"]).groupBy("doc", "start", "end").agg(F.min("left_bits").alias("left"))
-    terms = stored(
-        added.groupBy("doc").agg(F.array_sort(F.collect_list(
-            F.struct(F.lit(TERM).alias("kind"), "start", "end", (F.col("left") <= remove_bits).alias("remove"))
-        )).alias("terms")),
-        "term-spans",
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text.alias("text")).withColumn(
+        "text_hash", F.xxhash64("text"))
+    found = stored(texts.withColumn("spans", base_spans(F.col("text"))).select(
+        "doc_id", "text_hash", "spans", F.when(F.size("spans") > 0, F.col("text")).alias("text")), "personal-data")
+    holders = stored(
+        found.where("text is not null").select("text_hash", "text", "spans").dropDuplicates(["text_hash"])
+        .withColumn("entities", _entities(F.col("text"), F.col("spans"))), "texts-with-personal-data",
     )
+    reveals = revealing_terms(holders, texts.select("text_hash", "text").dropDuplicates(["text_hash"]), generalise_bits)
+    listed = stored(reveals.groupBy("text_hash").agg(
+        F.collect_list("term").alias("listed"),
+        F.collect_list(F.when(F.col("left_bits") <= remove_bits, F.col("term"))).alias("removed")), "terms-of-texts")
+    terms = stored(holders.join(listed, "text_hash").select(
+        "text_hash", _term_spans(F.col("text"), F.col("spans"), F.col("listed"), F.col("removed")).alias("terms")), "term-spans")
     none = F.array().cast(terms.schema["terms"].dataType)
-    return found.select(doc, "spans").join(terms, "doc", "left").select(
-        "doc.*", "spans", F.coalesce("terms", none).alias("terms")
+    return found.select("doc_id", "text_hash", "spans").join(terms, "text_hash", "left").select(
+        "doc_id", "text_hash", "spans", F.coalesce("terms", none).alias("terms")
     )
 
 

@@ -62,6 +62,19 @@ def test_revealing_words_are_found_and_masked(spark):
     assert clean[3] == texts[3].replace("zorblatt", "").replace("joe@mail.example", "[email]")
 
 
+
+def test_words_reveal_entities_seen_once_or_twice(spark):
+    # Names and addresses are made up for the test.
+    texts = {i: f"{words(40, 1)} number {i}" for i in range(50)}
+    texts[100] = f"Quillfeather {words(40, 1)} {words(40, 1)} ann@mail.example"
+    texts |= {i: f"Brindlemoor {words(40, 1)} call +1 202 555 0100 or {i}" for i in (200, 201)}
+    texts[202] = texts[200]
+    rows = {r.doc_id: r for r in privacy.personal_data(docs(spark, texts)).collect()}
+    found = {i: [(texts[i][t.start:t.end], t.remove) for t in r.terms] for i, r in rows.items() if r.terms}
+    assert found.pop(100) == [("Quillfeather", False)]
+    assert set(found) == {200, 201, 202} and all(("Brindlemoor", False) in f for f in found.values())
+
+
 def test_main_text():
     page = """<!DOCTYPE html><html><head><title>T</title><script>a("</p>")</script></head><body>
     <header>Site</header><nav><ul><li>Home</li></ul></nav><div class="cookie-notice">We use cookies</div>
