@@ -171,14 +171,26 @@ def match(a: Node, b: Node) -> tuple[int, list[tuple[list[Node], list[Node]]]]:
     return best[-1][-1] + 1, pairs
 
 
+def main_region(node: Node, template: frozenset[int]) -> Node:
+    """The innermost block that holds all text outside the template; blocks of plain text are not entered."""
+    while True:
+        rest = [
+            p for p in node.parts
+            if (p.strip() if isinstance(p, str) else not p.aside and id(p) not in template and blocks(p, template))
+        ]
+        if len(rest) != 1 or isinstance(rest[0], str) or not rest[0].slots():
+            return node
+        node = rest[0]
+
+
 def main_texts(pages: list[str]) -> list[str]:
     """Main text of pages of one host.
 
     All pages are aligned with the first.  Slots whose text is the same on
     every page are the template; the others hold content.  From the top, the
-    main region is the block that holds over half of the varying text, down to
-    the last one that is not itself a run of text blocks.  Constant blocks in
-    it are dropped, except headings and paragraphs, which an article may repeat.
+    main region of a page moves down as long as only template and aside blocks
+    are left beside it.  Constant blocks in it are dropped, except headings and
+    paragraphs, which an article may repeat.
     """
     trees = [parse(p) for p in pages]
     first = trees[0]
@@ -192,22 +204,12 @@ def main_texts(pages: list[str]) -> list[str]:
             seen.setdefault(id(a[0]), []).append(text(b))
     distinct = len({text([t]) for t in trees})
     constant = {k for k, texts in seen.items() if distinct > 2 and len(texts) == len(trees) and len(set(texts)) == 1}
-    weight = lambda slot: 0 if id(slot[0]) in constant else sum(map(len, seen.get(id(slot[0]), [])))
-
-    region = first
-    while slots := region.slots():
-        top = max(slots, key=weight)
-        if len(top) > 1 or not top[0].slots() or 2 * weight(top) <= sum(map(weight, slots)):
-            break
-        region = top[0]
     results = []
     for tree, place in zip(trees, places):
-        found = [tree] if region is first else place.get(id(region))
-        drop = frozenset(id(n) for k in constant for n in place.get(k, []) if not re.fullmatch(r"h\d|p", n.tag))
-        if not found:  # a page of another design speaks for itself
-            results.append(main_texts([pages[len(results)]])[0])
-        else:
-            results.append("\n\n".join(t for n in found for t in blocks(n, drop)))
+        template = [n for k in constant for n in place.get(k, [])]
+        region = main_region(tree, frozenset(map(id, template)))
+        drop = frozenset(id(n) for n in template if not re.fullmatch(r"h\d|p", n.tag))
+        results.append("\n\n".join(blocks(region, drop)))
     return results
 
 

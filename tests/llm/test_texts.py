@@ -94,6 +94,16 @@ def test_constant_blocks_are_template():
     assert pages.main_texts([page.format(words(9, i)) for i in range(5)])[2] == f"{words(9, 2)} one\n\n{words(9, 2)} two"
 
 
+
+def test_text_beside_the_largest_block_is_kept():
+    page = """<body><p>Our site</p><article><h1>{0}</h1><div class="lead"><p>{1}</p></div>
+    <div class="body"><p>{2}</p><p>{3}</p></div></article></body>"""
+    parts = [[words(n, 10 * i + n) for n in (3, 9, 60, 50)] for i in range(4)]
+    assert pages.main_texts([page.format(*p) for p in parts]) == ["\n\n".join(p) for p in parts]
+    listed = "<article><p>Before</p><ul><li>{0}</li><li>{0}</li></ul>after</article>".format(words(40, 1))
+    assert pages.main_texts([listed]) == ["\n\n".join(["Before", words(40, 1), words(40, 1), "after"])]
+
+
 def test_page_rows(spark):
     rows = [(1, "https://a.example/x", "<p>x</p>", "h"), (2, None, None, "h"), (3, "no url", "", "h"), (None, "https://a.example/", "<p>y", "h")]
     got = pages.with_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string, host string"))
