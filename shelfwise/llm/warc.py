@@ -136,7 +136,8 @@ def records_in(file, start: int, end: int) -> Iterator[bytes]:
             return
         found = piece.find(MAGIC)
         if found < 0:
-            if at + len(piece) >= min(end, window.size):
+            # A member that starts just before the end has its magic reach beyond it.
+            if at + len(piece) >= min(end + len(MAGIC) - 1, window.size):
                 return
             # The magic may lie across the border of two pieces.
             step = max(1, len(piece) - len(MAGIC) + 1)
@@ -216,10 +217,15 @@ def archived_pages(pages: DataFrame, folder: str) -> DataFrame:
 
     A null page text is an empty payload.  Rows that repeat an id and a text
     are written in full each time.  A page without an id is never referred to.
+    The job fails if not as many records are read as were written.
     """
-    return read_archives(write_archives(pages, folder)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
-    )
+    files = write_archives(pages, folder)
+    found = stored(read_archives(files).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"), "archived-records")
+    written, read = files.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0], found.count()
+    if read != written:
+        raise ValueError(f"{written} records were written to {folder}, but {read} were read")
+    return found
 
 
 def page_archive_records(spark: SparkSession, source_dir: str) -> DataFrame:

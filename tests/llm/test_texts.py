@@ -147,6 +147,22 @@ def test_records_are_found_across_reads(monkeypatch):
     assert len(list(warc.records_in(pa.PythonFile(io.BytesIO(b"\0" * 50 + b"".join(made)), "r"), 0, 10**9))) == 20
 
 
+@pytest.mark.parametrize("before", [1, 2, 3])
+def test_record_at_the_end_of_a_range_and_read(monkeypatch, before):
+    import pyarrow as pa
+
+    monkeypatch.setattr(warc, "READ", 100)
+    data = b"\0" * (100 - before) + warc.record(1, "u", b"x", 1, "0", None, "d")
+    assert [len(list(warc.records_in(pa.BufferReader(data), a, a + 100))) for a in (0, 100)] == [1, 0]
+
+
+def test_missing_records_stop_the_job(spark, monkeypatch):
+    write = warc.write_archives
+    monkeypatch.setattr(warc, "write_archives", lambda *a: write(*a).selectExpr("path", "bytes", "records + 1 as records"))
+    with pytest.raises(ValueError, match="were read"):
+        warc.archived_pages(page_rows(spark, [(1, "u", "x")]), run_folder(spark, "test-warc"))
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     held = "pmod(xxhash64(doc_id, 1), 2) = 0"
