@@ -30,11 +30,11 @@ from shelfwise.functions.timebounds import DEFAULT_END, DEFAULT_START
 from shelfwise.operators import purchases as P
 from shelfwise.operators import quality as Q
 from shelfwise.operators import suggestions as S
+from shelfwise.plans.journal import Journal
 from shelfwise.sources.tables import SourceTables
 
 DIMENSIONS = ("outlets", "products", "sales_areas")
 REPORT_VIEWS = ("suggestion_report", "top10_products_by_area")
-LOG_SCHEMA = "version string, step string, logged_at timestamp_ntz, location string"
 
 
 class VersionExistsError(RuntimeError):
@@ -87,13 +87,10 @@ class Store:
         name = self.name(table, version)
         if self.spark.catalog.tableExists(name):
             return True
-        if version is None or not self._has_log("table_log"):
+        known = self._journal("table_log").entries(f"{_check_name(version)}.{table}.") if version else []
+        if not known or self._journal("refresh_log").entries(f"{version}.purged."):
             return False
-        known = self._log_rows("table_log").filter((F.col("version") == version) & (F.col("step") == table))
-        last = known.orderBy(F.col("logged_at").desc()).first()
-        if last is None or self._logged("refresh_log", "purged").filter(F.col("version") == version).count():
-            return False
-        self.spark.catalog.createTable(name, path=last.location, source="parquet")
+        self.spark.catalog.createTable(name, path=known[-1]["location"], source="parquet")
         return True
 
     def table(self, table: str, version: str | None = None) -> DataFrame:
@@ -114,19 +111,12 @@ class Store:
             self._log("table_log", version, table, location)
         return self.table(table, version)
 
-    def _log(self, table: str, version: str, step: str, location: str | None = None) -> None:
-        """Append to a log kept as plain files under the store root, which every later session can read."""
-        row = self.spark.createDataFrame(
-            [(version, step, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), location)], LOG_SCHEMA
-        )
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_{table}")
-
-    def _has_log(self, table: str) -> bool:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_{table}")
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    def _journal(self, log: str) -> Journal:
+        """A log kept under the store root, which every later session can read."""
+        return Journal(self.spark, f"{self.root}/_logs/{log}")
 
-    def _log_rows(self, table: str) -> DataFrame:
-        return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_{table}")
+    def _log(self, log: str, version: str, step: str, location: str | None = None) -> None:
+        self._journal(log).append(f"{version}.{step}.{uuid.uuid4().hex}", version=version, step=step, location=location)
 
     def log_refresh(self, version: str, step: str) -> None:
         self._log("refresh_log", version, step)
@@ -134,12 +124,9 @@ class Store:
     def log_publish(self, version: str) -> None:
         self._log("publish_log", version, "published")
 
-    def _logged(self, table: str, step: str) -> DataFrame:
-        if not self._has_log(table):
-            return self.spark.createDataFrame([], "version string, logged_at timestamp_ntz")
-        return self._log_rows(table).filter(F.col("step") == step).groupBy("version").agg(
-            F.max("logged_at").alias("logged_at")
-        )
+    def _logged(self, log: str, step: str) -> DataFrame:
+        last = {e["version"]: e["logged_at"] for e in self._journal(log).entries("*.") if e["step"] == step}
+        return self.spark.createDataFrame(list(last.items()), "version string, logged_at timestamp_ntz")
 
     def complete_versions(self) -> DataFrame:
         return self._logged("refresh_log", "complete").join(self._logged("refresh_log", "purged"), "version", "left_anti")

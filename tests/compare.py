@@ -10,15 +10,12 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 
-TABLES = ["sales_areas", "products", "outlets", "outlet_changes", "invoices", "invoice_lines"]
-
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = Path(source_dir) / f"{t}.parquet"
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(source_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -95,3 +95,28 @@ def test_versions_survive_a_new_catalog(spark, store):
     R.refresh_suggestions(later, t, "v4", n=2)
     actions = {r.version: r.action for r in R.purge_old_versions(later, 1).collect()}
     assert actions == {"v1": "kept", "v2": "kept", "v3": "purged", "v4": "kept"}
+
+
+def test_writers_at_once_lose_no_entry(spark, store):
+    """Four threads log steps of their own and all try to add one shared entry."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from shelfwise.plans.journal import EntryExistsError, Journal
+
+    shared = Journal(spark, f"{store.root}/_logs/shared")
+
+    def write(writer: int) -> int:
+        won = 0
+        for i in range(10):
+            store.log_refresh(f"w{writer}_{i}", "complete")
+            try:
+                shared.append(f"load-{i}", writer=writer)
+                won += 1
+            except EntryExistsError:
+                pass
+        return won
+
+    with ThreadPoolExecutor(4) as pool:
+        assert sum(pool.map(write, range(4))) == 10
+    assert {r.version for r in store.complete_versions().collect()} == {f"w{w}_{i}" for w in range(4) for i in range(10)}
+    assert [e["name"] for e in shared.entries("load-3")] == ["load-3"]
