@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast, skew
 # splits, partition coalescing), business time without zone shifts, and no
@@ -46,6 +48,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, computed once, written to the shared checkpoint folder and read back.
+
+    Use it for a result that a job reads several times.  Unlike ``checkpoint()``
+    it does not compute the rows twice, and later scans read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
