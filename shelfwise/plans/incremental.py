@@ -7,8 +7,7 @@ difference is added to the stored purchases, so a late line adds a purchase, a
 void takes one back, and a repeated row changes nothing.  Only areas whose
 purchases changed are ranked again and get new suggestions.
 
-Stored purchases and suggestions are partitioned by run and area, and only ever
-appended to.  A journal entry closes each run: it names the loads taken and the
+Purchases and suggestions are stored by area, each run in files of its own.  A journal entry closes each run: it names the loads taken and the
 areas written.  An area's current rows are those of the last closed run that
 wrote it.  A run that stopped half-way has no entry, so its rows are never read
 and the next run takes the same loads again.  The entry carries the number of
@@ -27,12 +26,17 @@ from shelfwise.functions.timebounds import DEFAULT_END, DEFAULT_START, as_date,
 from shelfwise.operators import purchases as P
 from shelfwise.operators import suggestions as S
 from shelfwise.plans.journal import Journal
+from shelfwise.plans.partitioned import PartitionFiles, current_runs
 from shelfwise.plans.release import Store, new_version_name
 from shelfwise.plans.release_jobs import DATABASE
 from shelfwise.session import written_once
 from shelfwise.sources.tables import SourceTables
 
 STATE_KEYS = ("outlet_id", "area_id", "product_id")
+SCHEMAS = {
+    "purchases": "outlet_id bigint, product_id bigint, lines bigint, sales_amount decimal(24,2), area_id int",
+    "suggestions": "outlet_id bigint, product_id bigint, score bigint, suggest_rank int, area_id int",
+}
 
 
 def loaded_before(day: dt.date) -> Column:
@@ -45,7 +49,9 @@ class SuggestionState:
 
     def __init__(self, store: Store, name: str, n: int = 10, start=DEFAULT_START, end=DEFAULT_END):
         self.store, self.spark, self.n, self.start, self.end = store, store.spark, n, start, end
-        self.tables = {kind: store.name(f"{name}_{kind}") for kind in ("purchases", "suggestions")}
+        self.files = {
+            kind: PartitionFiles(store.spark, f"{store.root}/{name}_{kind}", schema, "area_id") for kind, schema in SCHEMAS.items()
+        }
         self.journal = Journal(store.spark, f"{store.root}/{name}_runs")
 
     def runs(self) -> list[dict]:
@@ -58,20 +64,8 @@ class SuggestionState:
 
     def current(self, kind: str, areas: list[int] | None = None) -> DataFrame:
         """The rows of the last closed run of each area; other partitions are not read."""
-        last = {area: run["run"] for run in self.runs() for area in run["areas"]}
-        of_run: dict[str, list[int]] = {}
-        for area, run in last.items():
-            if areas is None or area in areas:
-                of_run.setdefault(run, []).append(area)
-        wanted = F.lit(False)
-        for run, its_areas in of_run.items():
-            wanted |= (F.col("run") == run) & F.col("area_id").isin(its_areas)
-        return self.spark.table(self.tables[kind]).where(wanted).drop("run")
-
-    def _append(self, kind: str, rows: DataFrame, run: str) -> None:
-        rows.withColumn("run", F.lit(run)).repartition("area_id").write.mode("append").format("parquet").partitionBy(
-            "run", "area_id"
-        ).saveAsTable(self.tables[kind])
+        last = current_runs(self.runs(), "areas", f"{kind}_in")
+        return self.files[kind].read({a: run for a, run in last.items() if areas is None or int(a) in areas})
 
     def _lines(self, t: SourceTables, invoices: DataFrame, lines: DataFrame) -> DataFrame:
         """Number and value of the purchase lines of each outlet and product."""
@@ -110,15 +104,16 @@ class SuggestionState:
             changes = written_once(self._changes(tables, taken, upto), "purchase-changes")
             areas = [r.area_id for r in changes.select("area_id").distinct().collect()]
             purchases = _summed(self.current("purchases", areas).unionByName(changes)).where("lines > 0")
+        filled: dict[str, list[str]] = {"purchases_in": [], "suggestions_in": []}
         if areas:
-            self._append("purchases", purchases, run)
-            stored = self.spark.table(self.tables["purchases"]).where(F.col("run") == run).drop("run")
+            filled["purchases_in"] = self.files["purchases"].write(purchases, run)
+            stored = self.files["purchases"].read(dict.fromkeys(filled["purchases_in"], run))
             here = F.col("area_id").isin(areas)
             suggestions = S.suggest_products(
                 stored, S.rank_area_products(stored), tables.outlets.where(here), tables.sales_areas, self.n
             )
-            self._append("suggestions", suggestions, run)
-        self.journal.append(f"run-{number:08d}", run=run, taken_before=upto.isoformat(), areas=sorted(areas))
+            filled["suggestions_in"] = self.files["suggestions"].write(suggestions, run)
+        self.journal.append(f"run-{number:08d}", run=run, taken_before=upto.isoformat(), areas=sorted(areas), **filled)
         return areas
 
 

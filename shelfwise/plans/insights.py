@@ -9,6 +9,7 @@ from shelfwise.operators import analytics as A
 from shelfwise.operators import baskets as B
 from shelfwise.operators import graph as G
 from shelfwise.operators import models as M
+from shelfwise.operators import restatement, segments
 from shelfwise.operators import sketches as K
 from shelfwise.operators import suggestions as S
 from shelfwise.plans.core import Inputs
@@ -92,6 +93,40 @@ def suggestion_hit_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.suggestion_hit_rate(i.suggestions, later)
 
 
+def _converted_suggestions(i: Inputs) -> DataFrame:
+    """Suggestions made at the cutoff, and whether they were bought in the quarter after it."""
+    return segments.with_conversion(i.suggestions, i.with_period(start=CUTOFF, end=QUARTER_END).purchase_lines)
+
+
+def suggestion_conversion_by_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often suggestions are bought in the next quarter, by their place in the list."""
+    return segments.conversion_by_rank(_converted_suggestions(Inputs.read(spark, source_dir, end=CUTOFF)))
+
+
+def rep_coverage_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each sales rep covers in an area: outlets, outlets with suggestions, suggestions converted."""
+    i = Inputs.read(spark, source_dir, end=CUTOFF)
+    reps = S.outlet_reps(i.current_invoices)
+    return segments.rep_coverage(i.tables.outlets, i.tables.sales_areas, reps, _converted_suggestions(i))
+
+
+def outlet_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and value fifths of the buying outlets."""
+    return segments.rfm_segments(outlet_purchase_summary(spark, source_dir))
+
+
+def product_substitution_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products replaced by others of their category between the last two half-years."""
+    i = Inputs.read(spark, source_dir)
+    return segments.product_switches(i.purchase_lines, i.tables.products)
+
+
+def monthly_sales_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late documents changed each area's sales after the month was closed."""
+    t = Inputs.read(spark, source_dir).tables
+    return restatement.monthly_sales_restatement(t.invoices, t.invoice_lines, t.outlets, t.sales_areas, t.products)
+
+
 def reorder_interval_by_outlet_product(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.reorder_interval_by_outlet_product(Inputs.read(spark, source_dir).purchase_lines)
 

@@ -25,7 +25,7 @@ class Journal:
         root = self._jvm.org.apache.hadoop.fs.Path(self._folder)
         self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def append(self, name: str, **entry: str | int | None) -> None:
+    def append(self, name: str, **entry: str | int | list | None) -> None:
         """Add an entry under a name of letters, digits, ``_``, ``-`` and ``.`` that no entry has yet."""
         entry["logged_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
         path = self._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}.json")
