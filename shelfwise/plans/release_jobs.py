@@ -9,6 +9,8 @@ callers pass their own ``Store`` and version names to the functions in
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,10 @@ from shelfwise.functions.timebounds import DEFAULT_START, as_date
 from shelfwise.operators import outlets as O
 from shelfwise.operators import purchases as P
 from shelfwise.operators import suggestions as S
+from shelfwise.operators.backfill import suggestions_by_date
 from shelfwise.plans import release as R
+from shelfwise.plans.journal import Journal
+from shelfwise.plans.partitioned import PartitionFiles, current_runs
 from shelfwise.plans.release import Store, new_version_name
 from shelfwise.sources.tables import SourceTables
 
@@ -101,55 +106,41 @@ def month_starts(first, last) -> list[dt.date]:
     return out
 
 
+BACKFILL = "outlet_id bigint, area_id int, product_id bigint, score bigint, suggest_rank int, as_of date"
+
+
 def monthly_backfill(tables: SourceTables, as_of_dates: list[dt.date], start=DEFAULT_START, n: int = 10) -> DataFrame:
-    """Suggestions as they would have been at each month start, all cut-offs in one plan.
+    """Suggestions as they would have been at each month start.
 
-    Month totals per outlet and product are computed once and spread to
-    every later cut-off, which gives each cut-off's purchase summary.
-    Ranking and suggestions then run with the cut-off as an extra key.
     Eligibility and areas come from the current outlet snapshot.
     """
-    last = max(as_of_dates)
     lines = P.purchase_lines(
-        tables.invoices, tables.invoice_lines, tables.outlets, tables.sales_areas, tables.products, start,
-        dt.datetime.combine(last, dt.time()),
-    )
-    cutoffs = F.array(*[F.lit(d.isoformat()).cast("date") for d in sorted(as_of_dates)])
-    monthly = lines.groupBy(
-        "outlet_id", "area_id", "product_id", F.trunc(F.to_date("invoice_ts"), "month").alias("_month")
-    ).agg(F.sum(F.coalesce(F.col("line_amount"), P.zero_amount())).alias("_sales"))
-    spread = monthly.select(
-        "outlet_id", "area_id", "product_id", "_sales",
-        F.explode(F.filter(cutoffs, lambda a: a > F.col("_month"))).alias("as_of"),
+        tables.invoices, tables.invoice_lines, tables.outlets, tables.sales_areas, tables.products, start, max(as_of_dates)
     )
-    purchases = spread.groupBy("as_of", "outlet_id", "area_id", "product_id").agg(
-        F.sum("_sales").cast("decimal(24,2)").alias("sales_amount")
-    )
-    ranking = S.rank_area_products(purchases, by=["as_of"])
-    eligible = S.eligible_outlets(tables.outlets, tables.sales_areas).select(
-        F.explode(cutoffs).alias("as_of"), "outlet_id", "area_id"
-    )
-    return S.suggest_products(purchases, ranking, tables.outlets, tables.sales_areas, n, by=["as_of"], eligible=eligible)
+    return suggestions_by_date(lines, S.eligible_outlets(tables.outlets, tables.sales_areas), as_of_dates, n)
 
 
-def store_backfill(store: Store, result: DataFrame, table: str = "suggestion_backfill") -> DataFrame:
-    """Write each cut-off into its own partition; re-running a cut-off replaces only that partition."""
-    name = store.name(table)
-    if not store.spark.catalog.tableExists(name):
-        result.write.format("parquet").partitionBy("as_of").saveAsTable(name)
-    else:
-        columns = store.spark.table(name).columns
-        result.select(*columns).write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
-    return store.spark.table(name)
+def store_backfill(store: Store, result: DataFrame, months: list[dt.date], name: str = "suggestion_backfill") -> DataFrame:
+    """Take the given months from ``result``, also those without rows there; returns all months stored so far.
+
+    The files of other months stay as they are.
+    """
+    files = PartitionFiles(store.spark, f"{store.root}/{name}", BACKFILL, "as_of")
+    journal = Journal(store.spark, f"{store.root}/{name}_runs")
+    run = uuid.uuid4().hex
+    filled = files.write(result.where(F.col("as_of").isin(months)), run)
+    journal.append(f"run-{run}", run=run, months=[m.isoformat() for m in months], filled=filled)
+    return files.read(current_runs(journal.entries("run-"), "months", "filled"))
 
 
 def monthly_suggestion_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Suggestions at each month start from 2024-02-01 to 2026-07-01, stored by month."""
-    tables = SourceTables.load(spark, source_dir)
+    """Suggestions at each month start from 2024-02-01 to 2026-07-01, stored by month.
+
+    Every source folder has a history of its own, in which a later run replaces the months it computes.
+    """
     months = month_starts("2024-02-01", "2026-07-01")
-    store = _store(spark)
-    table = f"suggestion_backfill_{new_version_name('')}"
-    stored = store_backfill(store, monthly_backfill(tables, months), table)
+    name = f"suggestion_backfill_{zlib.crc32(source_dir.rstrip('/').encode()):08x}"
+    stored = store_backfill(_store(spark), monthly_backfill(SourceTables.load(spark, source_dir), months), months, name)
     return stored.select("as_of", "outlet_id", "area_id", "product_id", "score", "suggest_rank")
 
 
