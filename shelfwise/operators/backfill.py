@@ -56,12 +56,17 @@ def _picker(dates: int, n: int):
         order[at], score[at] = index, ranking["score"].to_numpy()
         days = np.arange(dates)[:, None]
         parts = []
-        for outlet, own in owned.groupby("outlet_id"):
+        owned = owned.sort_values("outlet_id")
+        outlets, starts = np.unique(owned["outlet_id"].to_numpy(), return_index=True)
+        bought = owned["product_id"].notna().to_numpy()
+        product = np.searchsorted(products, owned["product_id"].fillna(-1).to_numpy(np.int64))
+        since = owned["first"].fillna(dates).to_numpy(np.int64)
+        for outlet, a, b in zip(outlets, starts, [*starts[1:], len(owned)]):
             first = np.full(len(products) + 1, dates)
             first[-1] = -1
-            has = own.dropna(subset=["product_id"])
-            first[np.searchsorted(products, has["product_id"].to_numpy(np.int64))] = has["first"].to_numpy(np.int64)
-            ranked = order[:, :n + len(has)]  # what it owns can push its n products down no further
+            has = slice(a, b) if bought[a] else slice(0)  # an outlet without purchases has one row without a product
+            first[product[has]] = since[has]
+            ranked = order[:, :n + b - a]  # what it owns can push its n products down no further
             free = first[ranked] > days
             place = np.cumsum(free, axis=1)
             day, rank = np.nonzero(free & (place <= n))
@@ -92,8 +97,9 @@ def suggestions_by_date(lines: DataFrame, eligible: DataFrame, dates: list[dt.da
     owned = bought.groupBy("outlet_id", "area_id", "product_id").agg(F.min("date_no").alias("first"))
     new_buyers = owned.groupBy("area_id", "product_id", F.col("first").alias("date_no")).agg(F.count(F.lit(1)).alias("buyers"))
     sales = bought.groupBy("area_id", "product_id", "date_no").agg(F.sum("sales").cast("decimal(34,2)").alias("sales"))
-    largest = eligible.groupBy("area_id").count().agg(F.max("count").alias("outlets")).first().outlets or 0
-    blocks = max(1, -(-largest // OUTLETS_TOGETHER))
+    size = eligible.groupBy("area_id").count().agg(F.max("count").alias("outlets"), F.count("*").alias("areas")).first()
+    blocks = max(1, -(-(size.outlets or 0) // OUTLETS_TOGETHER))
+    tasks = max(1, size.areas * blocks)  # the groups are small in bytes but take time, so they are not merged
     outlets = eligible.join(owned.drop("area_id"), "outlet_id", "left").withColumn(
         "block", F.pmod(F.xxhash64("outlet_id"), F.lit(blocks)).cast("int")
     )
@@ -102,9 +108,8 @@ def suggestions_by_date(lines: DataFrame, eligible: DataFrame, dates: list[dt.da
     )
     # Both sides come from the same rows; fresh names tell their columns apart.
     ranking = ranking.select([F.col(c).alias(c) for c in ranking.columns])
-    picked = outlets.groupBy("area_id", "block").cogroup(ranking.groupBy("area_id", "block")).applyInPandas(
-        _picker(len(dates), n), SUGGESTED
-    )
+    groups = [side.repartition(tasks, "area_id", "block").groupBy("area_id", "block") for side in (outlets, ranking)]
+    picked = groups[0].cogroup(groups[1]).applyInPandas(_picker(len(dates), n), SUGGESTED)
     return picked.select(
         F.element_at(cutoffs, F.col("date_no") + 1).alias("as_of"), "outlet_id", "area_id", "product_id", "score", "suggest_rank"
     )
