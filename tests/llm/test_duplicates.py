@@ -144,32 +144,55 @@ def test_cover_tree_prunes_and_loses_nothing():
     assert near.mean() < 0.5
 
 
-def test_repeated_passages(spark):
+def runs_shared_across(texts: dict, size: int) -> set:
+    """Ids of the texts that hold a run of so many words which another text holds too."""
+    holders: dict = {}
+    for i, text in texts.items():
+        w = (text or "").lower().split()
+        for k in range(len(w) - size + 1):
+            holders.setdefault(" ".join(w[k:k + size]), set()).add(i)
+    return {i for found in holders.values() if len(found) > 1 for i in found}
+
+
+def test_repeated_passages_wherever_they_stand(spark):
     passage, other = words(60, 1), words(60, 2)
-    edited = passage.split()
-    edited[30] = "changed"
-    texts = {1: f"Own start.\n{passage}", 2: f"{passage.upper()}\n{words(40, 3)}", 3: " ".join(edited), 4: other,
-             5: words(80, 4), 6: None, 7: "", 8: f"{other}\nshort\n{other}"}
+    w = passage.split()
+    texts = {
+        1: f"Own start.\n{passage}", 2: f"{passage.upper()}\n{words(40, 3)}", 3: f"{words(30, 4)} {passage} {words(30, 5)}",
+        4: "\n".join(" ".join(w[k:k + 7]) for k in range(0, 60, 7)), 5: words(20, 6) + "\u2003 " + "  ".join(w), 6: passage,
+        7: None, 8: "", 9: words(200, 7), 10: " ".join([other] * 3), 11: words(20, 8), 12: words(20, 8),
+    }
     rows = passages.repeated_passages(docs(spark, texts)).collect()
-    found = {}
+    assert {r.doc_id for r in rows} == runs_shared_across(texts, 51) == {1, 2, 3, 4, 5, 6}
+    for r in rows:
+        assert " ".join(texts[r.doc_id][r.start:r.end].lower().split()) in passage.lower() and r.copies > 1
+    keepers: dict = {}
     for r in rows:
-        found.setdefault(r.passage_id, set()).add((r.doc_id, r.start, r.kept, r.copies))
-    assert sorted(map(sorted, found.values())) == [
-        [(1, 11, True, 3), (2, 0, False, 3), (3, 0, False, 3)],
-        [(4, 0, True, 3), (8, 0, False, 3), (8, len(other) + 7, False, 3)],
-    ]
-    assert all(texts[r.doc_id][r.start:r.end].split() for r in rows)
+        if r.kept:
+            keepers.setdefault(r.passage_id, set()).add(r.doc_id)
+    assert keepers.keys() == {r.passage_id for r in rows} and all(len(ids) == 1 for ids in keepers.values())
+    assert any(r.copies >= 6 for r in rows) and all(r.kept for r in rows if r.doc_id == 1)
     assert passages.repeated_passages(docs(spark, {})).count() == 0
+    assert passages.repeated_passages(docs(spark, ODD)).count() == 0
+
+
+def test_every_shared_run_of_51_words_is_found(spark):
+    pick = random.Random(12)
+    fixed = [words(51, 100 + i) for i in range(40)]
+    texts = {i: " ".join(pick.choice([words(pick.randint(1, 40), 1000 + 50 * i + k), pick.choice(fixed)]) for k in range(6)) for i in range(150)}
+    found = {r.doc_id for r in passages.repeated_passages(docs(spark, texts)).collect()}
+    assert found == runs_shared_across(texts, 51)
 
 
 def test_bands_reach_their_recall():
-    assert passages.tuned_rows(0.8, 0.98) == 6
+    rows = passages.tuned_rows(0.8, 0.98)
+    assert rows == 3
     met = 0
     for seed in range(200):
         a = words(104, seed).split()
         b = a.copy()
         b[50], b[-1] = "x", "y"  # 94 of 106 shingles are shared
-        keys = passages.band_keys([passages.shingle_hashes(a), passages.shingle_hashes(b)], 6)
+        keys = passages.band_keys([passages.shingle_hashes(a), passages.shingle_hashes(b)], rows)
         met += bool((keys[0] == keys[1]).any())
     assert met >= 196
 
@@ -193,7 +216,7 @@ def test_links_in_a_bucket_equal_brute_force():
 
 
 def test_many_near_copies_of_one_passage(spark):
-    """More different copies than a bucket compares at once: those like the passage end in one group."""
+    """More different copies than a bucket compares at once: all that hold an unchanged run are found."""
     base, pick = words(100, 9).split(), random.Random(9)
     texts = {}
     for i in range(900):
@@ -201,10 +224,10 @@ def test_many_near_copies_of_one_passage(spark):
         for at in pick.sample(range(100), 1 + i % 8):
             copy[at] = f"edit{i}"
         texts[i] = " ".join(copy)
-    sets = {i: shingles(t) for i, t in texts.items()}
-    expected = reach(texts, lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]))
     rows = passages.repeated_passages(docs(spark, texts)).collect()
-    heads = {r.passage_id: r.doc_id for r in rows if r.kept}
-    got = {i: i for i in texts} | {r.doc_id: heads[r.passage_id] for r in rows}
-    assert all(expected[i] == expected[head] for i, head in got.items())
-    assert sum(got[i] == expected[i] for i in texts) >= 0.98 * len(texts)
+    assert {r.doc_id for r in rows} >= runs_shared_across(texts, 51)
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(r.passage_id, []).append(shingles(texts[r.doc_id][r.start:r.end]))
+    for sets in groups.values():  # each member has a near copy in its group
+        assert all(any(len(a & b) >= 0.8 * len(a | b) for b in sets if b is not a) for a in sets)
