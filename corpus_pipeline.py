@@ -20,7 +20,9 @@ from shelfwise.llm.storage import run_folder, stored, table
 
 
 def _only(docs: DataFrame, kept: DataFrame, name: str) -> DataFrame:
-    return docs.join(stored(kept.select("doc_id"), name), "doc_id", "left_semi").select(docs.columns)
+    """The documents whose ids were kept.  The ids grow with the corpus, so they are merged in and never broadcast."""
+    ids = stored(kept.select("doc_id"), name)
+    return docs.join(ids.hint("merge"), "doc_id", "left_semi").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
