@@ -7,6 +7,7 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from shelfwise.session import ship_package
 
 CACHED_WORDS = 300_000  # a worker's memory of encoded words
 NO_PAIR = 1 << 62
+LONG_WORD = 256  # letters from which scanning all ranks for each merge costs more than a heap
 
 
 def byte_letters() -> list[str]:
@@ -61,6 +63,8 @@ class WordBPE:
         letters = [self.letters[b] for b in word.encode()]
         letters[-1] += self.end
         parts = [self.ids[x] for x in letters]
+        if len(parts) >= LONG_WORD:
+            return self._merge_long(parts)
         merges, none = self.merges, (NO_PAIR, -1)
         ranks = [merges.get(p, none)[0] for p in zip(parts, parts[1:])]
         while ranks and (low := min(ranks)) < NO_PAIR:
@@ -73,6 +77,26 @@ class WordBPE:
                 ranks[i] = merges.get((parts[i], parts[i + 1]), none)[0]
         return tuple(parts)
 
+    def _merge_long(self, parts: list[int]) -> tuple[int, ...]:
+        """The same merges in the same order, found by a heap over linked parts."""
+        merges, n = self.merges, len(parts)
+        after, before = [*range(1, n), -1], [*range(-1, n - 1)]
+        heap = [(merges[p][0], i, p) for i, p in enumerate(zip(parts, parts[1:])) if p in merges]
+        heapify(heap)
+        while heap:
+            _, i, pair = heappop(heap)
+            j = after[i]
+            if j < 0 or (parts[i], parts[j]) != pair:
+                continue  # one of the two has been merged since
+            parts[i], parts[j] = merges[pair][1], -1
+            after[i] = after[j]
+            if after[j] >= 0:
+                before[after[j]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right >= 0 and (pair := (parts[left], parts[right])) in merges:
+                    heappush(heap, (merges[pair][0], left, pair))
+        return tuple(p for p in parts if p >= 0)
+
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
         for i, part in enumerate(self.marks.split(text) if self.marks else [text]):
