@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,9 @@ class DigestIndex:
         )
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def deduplicate(
+    docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = ()
+) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256), a row for each input row; new texts enter the index.
 
     Texts are equal if they are identical.  Of equal texts in the batch the row
@@ -52,13 +55,14 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     equal rows of the batch.  Running a batch again gives the same answer.
 
     A null text counts as empty.  Of rows that repeat both id and text, one
-    stays.  A row without an id stays only if no equal row has one.  Further
-    columns are ignored.
+    stays.  A row without an id stays only if no equal row has one.  Columns
+    named in ``carry`` are returned as well; others are ignored.
     """
     rows = stored(
         docs.select(
             F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("bigint").alias("doc_id"),
             F.unhex(F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)).alias("digest"),
+            *carry,
         ),
         "digests",
     )
@@ -74,7 +78,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     return rows.join(settled, "digest").select(
         "doc_id", "keep_id", "group_size",
         ((F.col("row") == F.col("top")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
+        F.lower(F.hex("digest")).alias("text_sha256"), *carry,
     )
 
 

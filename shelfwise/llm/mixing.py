@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from shelfwise.llm.storage import stored, table
 from shelfwise.session import ship_package
@@ -17,30 +18,32 @@ DIMENSIONS = ("source", "lang", "topic")
 RELAX = 1.3  # power of each scaling factor while raking; above 1 it takes about half the sweeps
 
 
-def with_vocabulary(docs: DataFrame, id_col: str, text_col: str, topics: int) -> DataFrame:
-    """(doc_id, source, lang, tokens, uses): word count, and words used from each of ``topics`` vocabulary groups.
+def with_vocabulary(docs: DataFrame, id_col: str, text_col: str, topics: int, carry: Sequence[str] = ()) -> DataFrame:
+    """(tokens, uses, doc_id, source, lang, lot, *carry): word count, and words used from each of ``topics`` vocabulary groups.
 
-    A word's group follows from its hash, in any language.
+    A word's group follows from its hash, in any language.  ``lot`` is what a
+    document is drawn by: its id, or the hash of its text if it has none.
     """
     ship_package(docs.sparkSession)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             uses = []
-            for text in batch.column(3).cast(pa.large_binary()):
+            for text in batch.column(0).cast(pa.large_binary()):
                 group = [0] * topics
                 for word, n in Counter((text.as_py() or b"").lower().split()).items():
                     group[xxhash.xxh32_intdigest(word) % topics] += n
                 uses.append(group)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(map(sum, uses), pa.int64()), pa.array(uses, pa.list_(pa.int64()))],
-                ["doc_id", "source", "lang", "tokens", "uses"],
+                [pa.array(map(sum, uses), pa.int64()), pa.array(uses, pa.list_(pa.int64())), *batch.columns[1:]],
+                ["tokens", "uses", *batch.schema.names[1:]],
             )
 
     named = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), named("source"), named("lang"),
-                       F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(counted, "doc_id bigint, source string, lang string, tokens bigint, uses array<bigint>")
+    doc_id, text = F.col(id_col).cast("bigint"), F.col(text_col).cast("string")
+    kept = [doc_id.alias("doc_id"), named("source"), named("lang"), F.coalesce(doc_id, F.xxhash64(text)).alias("lot"), *carry]
+    made = [StructField("tokens", LongType()), StructField("uses", ArrayType(LongType()))]
+    return docs.select(text.alias("text"), *kept).mapInArrow(counted, StructType([*made, *docs.select(*kept).schema]))
 
 
 def with_topics(counted: DataFrame, topics: int) -> DataFrame:
@@ -114,7 +117,7 @@ def sampling_rate(cells: DataFrame, keep: float) -> float:
 
 def mix(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: float = 0.7, power: float = 0.8,
-    topics: int = 8, seed: int = 17,
+    topics: int = 8, seed: int = 17, carry: Sequence[str] = (),
 ) -> DataFrame:
     """(doc_id, source, lang, topic, tokens, weight, probability, chosen), a row for each input row.
 
@@ -124,21 +127,23 @@ def mix(
     to stay.  No document is drawn twice, so values that would need more than
     all of their documents stay below their target.
 
-    The draw follows from a hash of id and seed: repeated rows are chosen
-    together, and a task that runs again decides alike.  Null and empty texts
+    The draw follows from a hash of id and seed, or of text and seed for rows
+    without an id: repeated rows are chosen together, and a task that runs again
+    decides alike.  Null and empty texts
     have no tokens and topic 0; null and empty sources or languages count as
-    one value.
+    one value.  Columns named in ``carry`` are returned as well.
     """
-    rows = stored(with_topics(stored(with_vocabulary(docs, id_col, text_col, topics), "vocabulary-use"), topics),
+    rows = stored(with_topics(stored(with_vocabulary(docs, id_col, text_col, topics, carry), "vocabulary-use"), topics),
                   "token-counts")
     cells = stored(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "cells")
     weights = rake(cells, {d: tempered_targets(cells, d, power) for d in DIMENSIONS})
     rate = sampling_rate(weights, keep)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    draw = F.pmod(F.xxhash64("lot", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (
         rows.join(weights.drop("tokens"), list(DIMENSIONS))
         .withColumn("probability", F.least(F.lit(1.0), F.col("weight") * F.lit(rate)))
-        .select("doc_id", *DIMENSIONS, "tokens", "weight", "probability", (draw < F.col("probability")).alias("chosen"))
+        .select("doc_id", *DIMENSIONS, "tokens", "weight", "probability", (draw < F.col("probability")).alias("chosen"),
+                *carry)
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shelfwise.llm.components import component_labels, local_roots
 from shelfwise.llm.storage import stored, table
@@ -40,18 +41,23 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def with_fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """(doc_id, fp): every row's id and signed 64-bit fingerprint; a null text counts as empty."""
+def with_fingerprints(
+    docs: DataFrame, id_col: str, text_col: str, shingle: int, carry: Sequence[str] = ()
+) -> DataFrame:
+    """(fp, doc_id, *carry): every row's signed 64-bit fingerprint and id; a null text counts as empty."""
     ship_package(docs.sparkSession)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.large_binary())
+            texts = batch.column(0).cast(pa.large_binary())
             marks = [fingerprint(t.as_py() or b"", shingle) for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks, pa.int64())], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(marks, pa.int64()), *batch.columns[1:]], ["fp", *batch.schema.names[1:]]
+            )
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(hashed, "doc_id bigint, fp bigint")
+    kept = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), *carry)
+    rows = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).cast("bigint").alias("doc_id"), *carry)
+    return rows.mapInArrow(hashed, StructType([StructField("fp", LongType()), *kept.schema]))
 
 
 def _near_in_list(marks: np.ndarray, free: int, max_bits: int) -> list[int]:
@@ -99,7 +105,7 @@ def near_fingerprints(marks: DataFrame, max_bits: int) -> DataFrame:
     def verified(which: pd.Series, lists: pd.Series) -> pd.Series:
         return pd.Series([_near_in_list(m, free[i], max_bits) for i, m in zip(which, lists)], dtype=object)
 
-    postings = marks.select(
+    postings = marks.repartition("fp").select(  # 28 rows each at two bits: too many for the few files of the marks
         "fp",
         F.explode(F.array(*[
             F.struct(F.lit(i).alias("i"), F.col("fp").bitwiseAND(F.lit(~m)).alias("shared"))
@@ -114,30 +120,37 @@ def near_fingerprints(marks: DataFrame, max_bits: int) -> DataFrame:
 
 
 def simhash_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """(doc_id, fingerprint, component_id), a row for each input row.
+    """(doc_id, fingerprint, component_id, group_fingerprint), a row for each input row.
 
     Documents are linked if their fingerprints differ in ``max_bits`` bits or
-    fewer.  ``component_id`` is the smallest id reachable over links.
+    fewer.  ``component_id`` is the smallest id reachable over links, and
+    ``group_fingerprint`` names the group itself, even if ids are missing or
+    repeat in other groups.
 
     Null and empty texts have fingerprint zero and are linked like any other.
-    A repeated row is returned as often as it comes.  A row without an id takes
-    the group of the other rows with its fingerprint, or null.  Further columns
-    are ignored.
+    A repeated row is returned as often as it comes.  A row without an id is
+    linked like any other; ``component_id`` is null in groups without ids.  Columns named in ``carry`` are
+    returned as well; others are ignored.
     """
-    hashed = stored(with_fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    hashed = stored(with_fingerprints(docs, id_col, text_col, shingle, carry), "fingerprints")
     marks = stored(hashed.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     links = stored(near_fingerprints(marks, max_bits), "near-fingerprints")
-    first = lambda side: marks.select(F.col("fp").alias(side), F.col("first_id").alias(f"{side}_id"))
-    labels = component_labels(links.join(first("a"), "a").join(first("b"), "b"), "a_id", "b_id")
+    labels = component_labels(links, "a", "b").withColumnRenamed("node", "fp")
+    members = stored(labels.join(marks, "fp"), "linked-fingerprints")
+    lowest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = members.join(lowest, "component").select("fp", "component", "component_id")
     groups = stored(
-        marks.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left")
-        .select("fp", F.coalesce("component", "first_id").alias("component_id")),
+        marks.join(linked, "fp", "left").select(
+            "fp", F.coalesce("component", "fp").alias("group"), F.coalesce("component_id", "first_id").alias("component_id")
+        ),
         "fingerprint-groups",
     )
+    in_hex = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
     return hashed.join(groups, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", in_hex("fp").alias("fingerprint"), "component_id", in_hex("group").alias("group_fingerprint"), *carry
     )
 
 

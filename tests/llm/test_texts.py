@@ -214,6 +214,8 @@ def test_tokens_equal_the_tokenizers_library(spark, sf0001):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     known = Tokenizer.from_file(path)
     texts = [t for _, t in ODD if t] + ["It's <|endoftext|>we'll ΟΔΟΣ İ ﬁ é a b\u0085c 12345 !!?? \x00", "<|startoftext|><|endoftext|>"]
+    # Long words: runs of one letter, and letters without order.
+    texts += ["a" * n for n in (255, 256, 257, 5000)] + ["".join(words(900, n).split()) for n in (1, 2)] + ["aab" * 999 + " 漢" * 300]
     texts += [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
     rows = bpe.with_tokens(docs(spark, dict(enumerate(texts))), path).collect()
     for r in rows:
@@ -232,3 +234,22 @@ def test_pipeline_stages_keep_columns(spark, sf0001):
         assert out.columns == docs_in.columns and 0 < out.count() <= docs_in.count()
     result = corpus_pipeline.run(spark, sf0001)
     assert 0 < result.count() < docs_in.count()
+
+
+def test_pipeline_stages_keep_or_drop_each_row_for_itself(spark, scratch_dir):
+    import corpus_pipeline
+
+    stages = dict(corpus_pipeline.STAGES)
+    texts = [(None, words(60, 1)), (None, words(60, 2)), (None, words(60, 2)), (5, words(60, 3)), (5, words(60, 3)),
+             (5, words(60, 4)), (6, words(60, 4)), (7, None), (8, ""), (None, words(60, 3))]
+    docs(spark, texts).repartition(3).write.parquet(f"{scratch_dir}/docs")
+    docs_in = spark.read.parquet(f"{scratch_dir}/docs")
+    for name in ("exact copies", "near copies"):
+        out = stages[name](spark, docs_in, scratch_dir)
+        assert out.columns == docs_in.columns
+        assert sorted(r.text or "" for r in out.collect()) == sorted({t or "" for _, t in texts})
+    drawn = {r.text for r in stages["mixing"](spark, docs_in, scratch_dir).collect()}
+    assert drawn <= {t for _, t in texts}
+    docs(spark, []).write.parquet(f"{scratch_dir}/none")
+    for name in ("exact copies", "near copies", "mixing"):
+        assert stages[name](spark, spark.read.parquet(f"{scratch_dir}/none"), scratch_dir).count() == 0
