@@ -128,7 +128,8 @@ def with_quality(
     """
     model = fit_text_model(docs, labels, id_col, text_col, label_rows)
     named = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("\0"))
-    odds = model.log_odds(F.col(text_col))
+    # Never null, and said to be so: else the planner scores every text a second time to look for nulls.
+    odds = F.coalesce(model.log_odds(F.col(text_col)), F.lit(0.0))
     paths = stored(path_quality(docs.select(named(host_col).alias("host"), named(path_col).alias("path"),
                                             sigmoid(odds).alias("p"))), "path-quality")
     rows = docs.select(F.struct("*").alias("doc"), named(host_col).alias("host"), named(path_col).alias("path"),
