@@ -105,7 +105,9 @@ def near_fingerprints(marks: DataFrame, max_bits: int) -> DataFrame:
     def verified(which: pd.Series, lists: pd.Series) -> pd.Series:
         return pd.Series([_near_in_list(m, free[i], max_bits) for i, m in zip(which, lists)], dtype=object)
 
-    postings = marks.repartition("fp").select(  # 28 rows each at two bits: too many for the few files of the marks
+    # The marks fill few files, but each becomes up to 56 rows.  Only a stated number of partitions stays as it is.
+    tasks = int(marks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    postings = marks.repartition(tasks, "fp").select(
         "fp",
         F.explode(F.array(*[
             F.struct(F.lit(i).alias("i"), F.col("fp").bitwiseAND(F.lit(~m)).alias("shared"))
