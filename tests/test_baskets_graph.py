@@ -108,6 +108,18 @@ def test_minhash_recall_and_exactness(spark):
     assert high and sum(p in got for p in high) >= 0.9 * len(high)
 
 
+def test_equal_and_unlike_ranges_are_not_compared_product_by_product(spark):
+    # made-up outlets: 60 chain shops with one range, one with a product more, and 40 that share only the first product
+    chain = [(o, 1, p) for o in range(60) for p in range(20)] + [(60, 1, p) for p in range(21)]
+    others = [(o, 1, p) for o in range(100, 140) for p in (0, *range(o * 10, o * 10 + 6))]
+    ranges, members = B.product_ranges(_df(spark, chain + others), [])
+    assert (ranges.count(), members.count()) == (42, 101)
+    near = B.near_range_candidates(ranges, 0.5, 200, 1)  # bands of one hash, so that the unlike ones meet as well
+    assert [tuple(r) for r in near.collect()] == [(0, 60)]
+    got = {(r.outlet_id_a, r.outlet_id_b): r.jaccard for r in B.minhash_similar_outlets(_df(spark, chain + others)).collect()}
+    assert got == {(a, b): 20 / 21 if b == 60 else 1.0 for a, b in itertools.combinations(range(61), 2)}
+
+
 def test_pagerank_matches_power_iteration(spark):
     rng = random.Random(2)
     nodes = list(range(12))
