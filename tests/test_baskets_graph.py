@@ -67,6 +67,18 @@ def test_similar_outlets_brute_force(spark, sets, block):
     assert got == sorted(want)
 
 
+def test_outlets_travel_as_one_row_for_each_block(spark):
+    # made-up outlets: 30 chain shops with one range of 50 products, and 10 shops that differ
+    rows = [(o, 1, p) for o in range(30) for p in range(50)] + [(o, 1, p) for o in range(30, 40) for p in range(o)]
+    ranges, _ = B.product_ranges(_df(spark, rows), ["area_id"])
+    assert B.dealt_in_block_pairs(ranges, 4).count() == 11 * 3
+    got = {}
+    for r in B.similar_outlets(_df(spark, rows), 5, 4).orderBy("outlet_id", "similar_rank").collect():
+        got.setdefault(r.outlet_id, []).append(r.similar_outlet_id)
+    assert got[3] == [0, 1, 2, 4, 5] and got[29] == [0, 1, 2, 3, 4]
+    assert got[30] == [31, 32, 33, 34, 35] and len(got) == 40
+
+
 def test_itemsets_and_rules_brute_force(spark):
     rng = random.Random(3)
     baskets = [sorted(set(rng.sample(range(8), rng.randint(1, 4)))) for _ in range(300)]
