@@ -72,7 +72,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def dedupe_invoice_lines(lines: DataFrame) -> DataFrame:
     """One row per line key with the number of raw copies loaded."""
     others = [c for c in LINE_COLUMNS if c not in ("invoice_id", "line_no")]
-    return lines.groupBy("invoice_id", "line_no").agg(
+    return lines.repartition("invoice_id").groupBy("invoice_id", "line_no").agg(
         *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
     ).select("invoice_id", "line_no", *others, "copies")
 
