@@ -65,8 +65,12 @@ def current_invoices(invoices: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (invoice_id, line_no); rows sharing a key are identical copies."""
-    return lines.dropDuplicates(["invoice_id", "line_no"])
+    """One row per (invoice_id, line_no); rows sharing a key are identical copies.
+
+    Copies are rare, so lines are dealt by invoice first: looking for copies
+    within each file split would hold nearly all its lines in memory in vain.
+    """
+    return lines.repartition("invoice_id").dropDuplicates(["invoice_id", "line_no"])
 
 
 def dedupe_invoice_lines(lines: DataFrame) -> DataFrame:

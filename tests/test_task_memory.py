@@ -13,7 +13,7 @@ LINES = ("invoice_id bigint, line_no int, product_id bigint, qty int, unit_price
          "discount_amt decimal(12,2), line_amount decimal(14,2), loaded_at timestamp_ntz")
 
 
-@pytest.mark.parametrize("without_copies", [I.dedupe_invoice_lines])
+@pytest.mark.parametrize("without_copies", [I.dedupe_invoice_lines, I.distinct_lines])
 def test_lines_are_dealt_before_copies_are_sought(spark, without_copies):
     rows = [(i // 3, i % 3, 1, 1, None, None, None, None) for i in range(30)]  # made-up lines, each twice
     found = without_copies(spark.createDataFrame(rows * 2, LINES))
