@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from shelfwise import session
 from shelfwise.operators import invoices as I
 
 LINES = ("invoice_id bigint, line_no int, product_id bigint, qty int, unit_price decimal(12,2), "
@@ -21,3 +22,22 @@ def test_lines_are_dealt_before_copies_are_sought(spark, without_copies):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         found.explain()
     assert "Aggregate" not in plan.getvalue().rsplit("Exchange", 1)[1]
+
+
+def test_large_tables_are_dealt_to_more_partitions(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/numbers"
+    spark.range(10_000).write.parquet(path)
+    before = spark.conf.get(session.FIRST_PARTITIONS, None)
+    try:
+        monkeypatch.setattr(session, "BYTES_PER_PARTITION", 1000)
+        session.deal_by_size(spark, path)
+        raised = int(spark.conf.get(session.FIRST_PARTITIONS))
+        assert raised > 8
+        monkeypatch.setattr(session, "BYTES_PER_PARTITION", 1 << 30)
+        session.deal_by_size(spark, path)
+        assert int(spark.conf.get(session.FIRST_PARTITIONS)) == raised
+    finally:
+        if before is None:
+            spark.conf.unset(session.FIRST_PARTITIONS)
+        else:
+            spark.conf.set(session.FIRST_PARTITIONS, before)
