@@ -58,11 +58,14 @@ class VersionedTable:
 
     def as_of(self, batch_id: int | None) -> DataFrame:
         """Contents as committed by ``batch_id`` (the newest commit not after it; all when None)."""
-        commits = [c for c in self._commits() if batch_id is None or c[0] <= batch_id]
-        if not commits:
+        folders = [folder for b, folder in self._commits() if batch_id is None or b <= batch_id]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        folder = commits[-1][1]
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{folder}")
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in self._valid(folders)])
+
+    def _valid(self, folders: list[str]) -> list[str]:
+        """The committed folders, oldest first, that make up the contents."""
+        return folders[-1:]
 
     def commit(self, df: DataFrame, batch_id: int) -> None:
         """Write ``df`` as the contents after micro-batch ``batch_id`` (once)."""
@@ -72,3 +75,10 @@ class VersionedTable:
         df.write.parquet(f"{self.root}/{folder}")
         fs, marker = _fs(self.spark, f"{self.root}/_commits/{batch_id:012d}@{folder}")
         fs.create(marker, False).close()
+
+
+class AppendedTable(VersionedTable):
+    """A table to which every commit adds rows, so that a micro-batch writes no more than it brought."""
+
+    def _valid(self, folders: list[str]) -> list[str]:
+        return folders

@@ -75,3 +75,17 @@ def test_intake_independent_of_chunking(spark, scratch_dir):
     # a new intake object over the same folder resumes where the last run stopped
     resumed = InvoiceIntake(spark, f"{scratch_dir}/steps").run_all(t.invoices, t.invoice_lines, max_loads=2)
     assert _rows(resumed) == expected
+
+
+def test_each_batch_stores_only_what_it_brought(spark, scratch_dir):
+    t = hand_tables(spark)
+    for k in (0, 1, 2):
+        _drop(t.invoices, f"{scratch_dir}/h", k, "loaded_at")
+        _drop(t.invoice_lines, f"{scratch_dir}/l", k, "loaded_at")
+    J.run_purchase_view(
+        J.StreamRun(spark, f"{scratch_dir}/run"), "late", J.LATE_LINES_SCHEMA, J.late_lines_view(),
+        J.read_drops(spark, f"{scratch_dir}/h", INVOICES, 1), J.read_drops(spark, f"{scratch_dir}/l", INVOICE_LINES, 1),
+    )
+    for name, given in (("state_headers", t.invoices), ("state_lines", t.invoice_lines)):
+        stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/run/late/{name}")
+        assert _rows(stored) == _rows(given)
