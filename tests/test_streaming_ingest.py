@@ -89,3 +89,25 @@ def test_each_batch_stores_only_what_it_brought(spark, scratch_dir):
     for name, given in (("state_headers", t.invoices), ("state_lines", t.invoice_lines)):
         stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/run/late/{name}")
         assert _rows(stored) == _rows(given)
+
+
+def test_conversions_compute_the_suggestions_once(spark, scratch_dir):
+    t = hand_tables(spark)
+    computed = spark.sparkContext.accumulator(0)
+
+    def ranked(pair):
+        computed.add(1)
+        return (*pair, 1)
+
+    bought = P.purchase_lines(t.invoices, t.invoice_lines, t.outlets, t.sales_areas, t.products)
+    pairs = sorted({(r.outlet_id, r.product_id) for r in bought.collect()})
+    suggestions = spark.sparkContext.parallelize(pairs).map(ranked).toDF("outlet_id bigint, product_id bigint, suggest_rank int")
+    view = J.conversions_view(suggestions, t.outlets, t.sales_areas, t.products, P.DEFAULT_START, P.DEFAULT_END)
+    firsts = {}
+    for r in bought.collect():
+        key, time = (r.outlet_id, r.product_id), (r.invoice_ts, r.invoice_id)
+        firsts[key] = min(firsts.get(key, time), time)
+    for _ in range(2):
+        found = view(t.invoices, t.invoice_lines).collect()
+        assert {(r.outlet_id, r.product_id): (r.first_invoice_ts, r.first_invoice_id) for r in found} == firsts
+    assert computed.value == len(pairs) > 0
