@@ -184,6 +184,18 @@ def test_every_shared_run_of_51_words_is_found(spark):
     assert found == runs_shared_across(texts, 51)
 
 
+def test_near_copies_that_start_with_another_word(spark):
+    rest, texts = words(24, 70), {}
+    for i in range(100_000):
+        text = f"start{i} {rest}"
+        if passages.anchors(passages.shingle_hashes(text.split()))[0] == 0:  # so the paragraph starts there
+            texts[len(texts)] = text
+            if len(texts) == 8:
+                break
+    rows = passages.repeated_passages(docs(spark, texts)).collect()
+    assert {r.doc_id for r in rows} == set(range(8)) and {r.copies for r in rows} == {8}
+
+
 def test_bands_reach_their_recall():
     rows = passages.tuned_rows(0.8, 0.98)
     assert rows == 3
