@@ -37,7 +37,8 @@ TOP = 2000
 SLOTS = 1 << 24
 FIRST_LIMIT = 16  # times the minimum count: the words opened first
 UNOPENED = 255
-ROWS_AT_ONCE = 4096
+TEXT_AT_ONCE = 4 << 20  # bytes of text that a task counts together
+PHRASES_AT_ONCE = 1 << 15  # counts that a task hands over together
 SPREAD = 64  # parts in which a language's phrases are ranked before they meet
 
 COUNTS = "lang string, phrase string, words int, n bigint"
@@ -113,6 +114,25 @@ def pair_slot(first, second, slots: int):
     return (first * 31 + second) % slots
 
 
+def in_parts(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts whose texts have about ``size`` bytes, so that memory depends neither on rows nor on long texts."""
+    part = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64) // size
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    for start, end in zip(starts, starts[1:]):
+        yield batch.slice(start, end - start)
+
+
+def count_rows(lang: str, phrases: pa.Array, words: int, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The counts as rows of ``COUNTS``, in batches of a bounded size: whoever reads them holds a batch at a time."""
+    for at in range(0, len(phrases), PHRASES_AT_ONCE):
+        some = phrases.slice(at, PHRASES_AT_ONCE)
+        size = len(some)
+        yield pa.RecordBatch.from_arrays(
+            [pa.repeat(lang, size), some, pa.repeat(pa.scalar(words, pa.int32()), size), pa.array(n[at:at + size], pa.int64())],
+            ["lang", "phrase", "words", "n"],
+        )
+
+
 def count_in_texts(
     docs: DataFrame, found: Callable[[Words], Iterator[tuple[pa.Array, int, np.ndarray]]]
 ) -> DataFrame:
@@ -120,17 +140,11 @@ def count_in_texts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, len(whole), ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
+            for batch in in_parts(whole, TEXT_AT_ONCE):
                 for lang in batch.column(0).unique().to_pylist():
                     texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
                     for phrases, words, n in found(Words(lang, texts)):
-                        size = len(phrases)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.repeat(lang, size), phrases, pa.repeat(pa.scalar(words, pa.int32()), size),
-                             pa.array(n, pa.int64())],
-                            ["lang", "phrase", "words", "n"],
-                        )
+                        yield from count_rows(lang, phrases, words, n)
 
     return docs.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import ODD, docs, words
 from tokenizers import Tokenizer
@@ -171,3 +172,17 @@ def test_collocations_share_slots_without_harm(spark, monkeypatch):
     got = phrases.collocations(spark.createDataFrame(rows, "text string, lang string"), min_count=10, top=20)
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, 10, 20)
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_phrase_counting_holds_a_bounded_amount_of_text_and_counts():
+    texts = ["a" * size for size in (0, 10, 500, 1, 1, 1, 90, 0)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    parts = [part.column(1).to_pylist() for part in phrases.in_parts(batch, 100)]
+    assert sum(parts, []) == texts
+    assert all(len("".join(part[1:])) <= 100 for part in parts)
+    assert sum(len(part) for part in phrases.in_parts(batch.slice(0, 0), 100)) == 0
+
+    n = phrases.PHRASES_AT_ONCE * 2 + 1
+    rows = list(phrases.count_rows("en", pa.array(map(str, range(n))), 1, np.arange(n)))
+    assert max(map(len, rows)) <= phrases.PHRASES_AT_ONCE
+    assert [(r["phrase"], r["n"]) for b in rows for r in b.to_pylist()] == [(str(i), i) for i in range(n)]
