@@ -6,9 +6,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise import session
 from shelfwise.operators import invoices as I
+from shelfwise.operators import outlets as O
 
 LINES = ("invoice_id bigint, line_no int, product_id bigint, qty int, unit_price decimal(12,2), "
          "discount_amt decimal(12,2), line_amount decimal(14,2), loaded_at timestamp_ntz")
@@ -41,3 +43,16 @@ def test_large_tables_are_dealt_to_more_partitions(spark, scratch_dir, monkeypat
             spark.conf.unset(session.FIRST_PARTITIONS)
         else:
             spark.conf.set(session.FIRST_PARTITIONS, before)
+
+
+@pytest.mark.parametrize("size, joined", [("64m", str(16 << 20)), ("1m", "1m")])
+def test_small_partitions_are_joined_up_to_a_bounded_size(spark, scratch_dir, size, joined):
+    path = f"{scratch_dir}/numbers"
+    spark.range(10).write.parquet(path)
+    before = spark.conf.get(session.JOINED_PARTITION)
+    try:
+        spark.conf.set(session.JOINED_PARTITION, size)
+        session.deal_by_size(spark, path)
+        assert spark.conf.get(session.JOINED_PARTITION) == joined
+    finally:
+        spark.conf.set(session.JOINED_PARTITION, before)
