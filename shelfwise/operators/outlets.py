@@ -170,6 +170,7 @@ def duplicate_outlet_candidates(outlets: DataFrame, sales_areas: DataFrame, max_
     A spatial-grid equi-join: each outlet meets only outlets of the same area
     and name key in its own and the eight neighbouring cells, so the join
     never forms pairs beyond the neighbourhood even when a name is common.
+    Both sides are dealt by that key: a broadcast would put all outlets into every task.
     """
     problems = validate_outlets(outlets, sales_areas).select("outlet_id")
     usable = (
@@ -197,7 +198,7 @@ def duplicate_outlet_candidates(outlets: DataFrame, sales_areas: DataFrame, max_
     )
     dist = haversine(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b"), EARTH_RADIUS_M)
     return (
-        a.join(b, ["area_id", "name_key", "cell_lat", "cell_lon"])
+        a.join(b.hint("merge"), ["area_id", "name_key", "cell_lat", "cell_lon"])
         .filter(F.col("outlet_id_a") < F.col("outlet_id_b"))
         .withColumn("distance_m", dist)
         .filter(F.col("distance_m") <= max_m)

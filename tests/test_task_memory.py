@@ -56,3 +56,16 @@ def test_small_partitions_are_joined_up_to_a_bounded_size(spark, scratch_dir, si
         assert spark.conf.get(session.JOINED_PARTITION) == joined
     finally:
         spark.conf.set(session.JOINED_PARTITION, before)
+
+
+def test_no_task_holds_all_outlets_to_find_duplicates(spark):
+    outlets = spark.range(4).select(
+        F.col("id").alias("outlet_id"), F.lit(1).alias("area_id"), F.lit("Corner shop").alias("outlet_name"),
+        (13.0 + F.col("id") / 1e9).alias("latitude"), (100.0 + F.col("id") / 1e9).alias("longitude"),
+    )
+    pairs = O.duplicate_outlet_candidates(outlets, spark.range(3).select(F.col("id").cast("int").alias("area_id")))
+    assert pairs.count() == 6
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        pairs.explain()
+    pairing = next(line for line in plan.getvalue().splitlines() if "Join" in line)
+    assert "SortMergeJoin" in pairing
