@@ -15,6 +15,7 @@ from shelfwise.functions.geo import usable_location
 from shelfwise.functions.ranking import top_n_per_group
 from shelfwise.functions.timebounds import as_date, in_period
 from shelfwise.operators.invoices import current_invoices, distinct_lines
+from shelfwise.session import written_once
 
 
 def _amount(col="line_amount"):
@@ -291,7 +292,8 @@ def return_rate_by_product(invoices: DataFrame, lines: DataFrame, products: Data
 
 
 def cohort_retention_by_first_month(purchase_lines: DataFrame, last_month="2026-06-01") -> DataFrame:
-    months = purchase_lines.select("outlet_id", month_of().alias("month")).distinct()
+    # Read three times below: far fewer rows than the purchase lines they come from.
+    months = written_once(purchase_lines.select("outlet_id", month_of().alias("month")).distinct(), "outlet-months")
     cohorts = months.groupBy("outlet_id").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
     offset = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
