@@ -6,15 +6,16 @@ sales, then product id; an active outlet is offered the first ``n`` products
 in that order that it has not bought yet.
 
 Candidate bound: an outlet that bought ``m`` products can lose at most ``m``
-of its area's top ``n + m`` products to exclusion, so only area ranks
-``1 .. n + m`` are ever joined to it -- ``n x outlets + purchases`` candidates
-in total instead of outlets x area products.  The ranking is bounded by areas
-x catalogue, so adaptive execution turns its join into a broadcast at run
-time when it is small, and keeps a sort-merge join otherwise.
+of its area's top ``n + m`` products to exclusion, so no more than these are
+compared with what it bought.  Both are lists of product ids, one row for each
+outlet and area, and only the ``n`` products that remain become rows.  The
+ranking is bounded by areas x catalogue, so adaptive execution turns its joins
+into broadcasts at run time when it is small, and keeps sort-merge joins
+otherwise.
 
 Per-outlet work is bounded by the catalogue size, not by data volume: even
-the walk-in account, which buys almost everything, yields at most
-``2 x products + n`` rows in its window.
+the walk-in account, which buys almost everything, has one list of at most
+the whole catalogue.
 """
 
 from __future__ import annotations
@@ -81,35 +82,16 @@ def suggest_products(
     by = list(by)
     if eligible is None:
         eligible = eligible_outlets(outlets, sales_areas)
-    bought = purchases.groupBy(*by, "outlet_id").agg(F.count(F.lit(1)).alias("_bought"))
-    slots = eligible.join(bought, [*by, "outlet_id"], "left").select(
-        *by,
-        "outlet_id",
-        "area_id",
-        F.explode(F.sequence(F.lit(1), F.lit(n) + F.coalesce(F.col("_bought"), F.lit(0)))).alias("area_rank"),
-    )
-    candidates = slots.join(
-        ranking.select(*by, "area_id", "area_rank", "product_id", "score"), [*by, "area_id", "area_rank"]
-    )
-    # Candidates and the outlets' own purchases meet in one shuffle on the
-    # outlet key; both windows below then run inside that partitioning.
-    owned = purchases.select(
-        *by,
-        "outlet_id",
-        "product_id",
-        F.lit(None).cast("int").alias("area_id"),
-        F.lit(None).cast("int").alias("area_rank"),
-        F.lit(None).cast("bigint").alias("score"),
-        F.lit(True).alias("_owned"),
-    )
-    both = candidates.select(
-        *by, "outlet_id", "product_id", "area_id", "area_rank", "score", F.lit(False).alias("_owned")
-    ).unionByName(owned)
-    pair = Window.partitionBy(*by, "outlet_id", "product_id")
+    owned = purchases.groupBy(*by, "outlet_id").agg(F.collect_list("product_id").alias("_owned"))
+    in_order = F.array_sort(F.collect_list(F.struct("area_rank", "product_id")))["product_id"]
+    ranked = ranking.groupBy(*by, "area_id").agg(in_order.alias("_ranked"))
+    bought = F.coalesce("_owned", F.array().cast("array<bigint>"))
+    first = F.slice("_ranked", F.lit(1), F.lit(n) + F.size(bought))
     fresh = (
-        both.repartition(*by, "outlet_id")
-        .withColumn("_already", F.max("_owned").over(pair))
-        .filter(~F.col("_already"))
+        eligible.join(owned, [*by, "outlet_id"], "left")
+        .join(ranked, [*by, "area_id"])
+        .select(*by, "outlet_id", "area_id", F.explode(F.slice(F.array_except(first, bought), 1, n)).alias("product_id"))
+        .join(ranking.select(*by, "area_id", "area_rank", "product_id", "score"), [*by, "area_id", "product_id"])
     )
     per_outlet = Window.partitionBy(*by, "outlet_id").orderBy(F.col("area_rank").asc())
     return (

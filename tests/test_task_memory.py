@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise import session
 from shelfwise.operators import invoices as I
 from shelfwise.operators import outlets as O
+from shelfwise.operators import suggestions as S
 
 LINES = ("invoice_id bigint, line_no int, product_id bigint, qty int, unit_price decimal(12,2), "
          "discount_amt decimal(12,2), line_amount decimal(14,2), loaded_at timestamp_ntz")
@@ -69,3 +70,17 @@ def test_no_task_holds_all_outlets_to_find_duplicates(spark):
         pairs.explain()
     pairing = next(line for line in plan.getvalue().splitlines() if "Join" in line)
     assert "SortMergeJoin" in pairing
+
+
+def test_only_the_suggested_products_become_rows(spark):
+    """What outlets bought and what their areas rank is compared as lists, without a row for each product."""
+    # made-up purchases: 20 outlets that bought 50 products each, and one that bought nothing
+    bought = spark.range(20 * 50).selectExpr(
+        "id % 20 as outlet_id", "1 as area_id", "id % 20 + 3 * (id div 20) as product_id", "1.00bd as sales_amount")
+    outlets = spark.range(21).selectExpr("id as outlet_id", "1 as area_id", "'active' as status")
+    suggested = S.suggest_products(bought, S.rank_area_products(bought), outlets, spark.sql("select 1 as area_id"), 5)
+    assert suggested.count() == 21 * 5
+    assert suggested.join(bought, ["outlet_id", "product_id"]).isEmpty()
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        suggested.explain()
+    assert "sequence(" not in plan.getvalue() and "array_except(" in plan.getvalue()
