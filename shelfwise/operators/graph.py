@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import checkpoint_root
+from shelfwise.session import checkpoint_root, written_once
 
 
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -69,10 +69,12 @@ def weighted_pagerank(
     below ``tol``, or where rounding keeps the change from falling further.
     """
     checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w"))
+    e = written_once(
+        edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(weight).cast("double").alias("w")), "edges"
+    )
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
     out_weight = both.groupBy("src").agg(F.sum("w").alias("_total"))
-    trans = both.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_total")).alias("p")).checkpoint()
+    trans = written_once(both.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_total")).alias("p")), "flows")
     nodes = out_weight.select(F.col("src").alias("node")).checkpoint()
     total = nodes.count()
     if total == 0:

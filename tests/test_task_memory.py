@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise import session
+from shelfwise.operators import graph as G
 from shelfwise.operators import invoices as I
 from shelfwise.operators import outlets as O
 from shelfwise.operators import suggestions as S
@@ -84,3 +85,21 @@ def test_only_the_suggested_products_become_rows(spark):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         suggested.explain()
     assert "sequence(" not in plan.getvalue() and "array_except(" in plan.getvalue()
+
+
+def _counted(df, column):
+    """The same rows, and an accumulator that counts how often one of them is computed."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf(df.schema[column].dataType)
+    def count(value):
+        seen.add(1)
+        return value
+
+    return df.withColumn(column, count.asNondeterministic()(column)), seen
+
+
+def test_pagerank_computes_its_edges_once(spark):
+    edges, seen = _counted(spark.range(30).selectExpr("id as src", "(id + 1) % 30 as dst", "1 as weight"), "weight")
+    assert G.weighted_pagerank(edges).count() == 30
+    assert seen.value == 30
