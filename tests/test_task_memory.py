@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise import session
 from shelfwise.operators import graph as G
 from shelfwise.operators import invoices as I
+from shelfwise.operators import models as M
 from shelfwise.operators import outlets as O
 from shelfwise.operators import suggestions as S
 
@@ -103,3 +104,14 @@ def test_pagerank_computes_its_edges_once(spark):
     edges, seen = _counted(spark.range(30).selectExpr("id as src", "(id + 1) % 30 as dst", "1 as weight"), "weight")
     assert G.weighted_pagerank(edges).count() == 30
     assert seen.value == 30
+
+
+def test_models_compute_purchase_lines_once(spark, monkeypatch):
+    rows = spark.range(200).selectExpr(
+        "id % 10 as outlet_id", "id % 7 as product_id", "id as invoice_id", "1 as qty", "1.00bd as line_amount",
+        "cast(timestamp_ntz'2025-06-01 00:00:00' + make_interval(0, 0, 0, cast(id as int)) as timestamp_ntz) as invoice_ts")
+    monkeypatch.setattr(M, "_gbt_probability", lambda train, score, *_: train.count() and score.withColumn("_p", F.lit(0.5)))
+    for model in (M.repurchase_propensity, M.lapse_risk):
+        lines, seen = _counted(rows, "invoice_id")
+        assert model(lines).count() > 0
+        assert seen.value == 200
