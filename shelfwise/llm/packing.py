@@ -14,6 +14,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ CAPACITY = 2048
 CLOSING_ID = 0
 PIECES_TOGETHER = 1 << 15  # packed by one task; each such group wastes a sequence or two at most
 ROWS_AT_ONCE = 512
-KNOWN_WORDS = 400_000  # a worker's memory of encoded words
+KNOWN_WORDS = 1_000_000  # a worker's memory of encoded words
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -40,7 +41,8 @@ class WordIds:
 
     In such vocabularies no token reaches across white space, or from a letter
     into a full stop or comma.  So texts are cut there, and each different word
-    is encoded once.
+    is encoded once.  If the vocabulary marks the ends of words, new words of
+    plain letters are encoded as one text and told apart by these marks.
     """
 
     def __init__(self, vocabulary: str):
@@ -48,17 +50,52 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, np.ndarray] = {}
-
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
-        known = self.known
-        new = [w for w in words if w not in known]
-        if len(known) + len(new) > KNOWN_WORDS:
-            known.clear()
+        tokens = self.tokenizer.get_vocab()
+        mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(tokens.values(), default=0) + 1, bool)
+        if mark:
+            self.ends_word[[i for token, i in tokens.items() if token.endswith(mark)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # word to number; the ids of word i are pool[borders[i]:borders[i + 1]]
+        self.pool, self.borders = np.empty(1 << 16, np.uint32), np.zeros(KNOWN_WORDS + 1, np.int64)
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(all ids, where each word ends)."""
+        each = [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ends = np.cumsum(np.fromiter(map(len, each), np.int64, len(each)))
+        return np.fromiter(chain.from_iterable(each), np.uint32, ends[-1] if len(each) else 0), ends
+
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if w.isascii() and w.isalpha()]
+        ids, _ = self._encoded([" ".join(plain)])
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(plain):
+            self._add(plain, ids, ends)
+            words = [w for w in words if not (w.isascii() and w.isalpha())]
+        self._add(words, *self._encoded(words))
+
+    def _add(self, words: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        at = len(self.known)
+        start = self.borders[at]
+        if start + len(ids) > len(self.pool):
+            self.pool = np.concatenate((self.pool[:start], np.empty(start + 2 * len(ids), np.uint32)))
+        self.pool[start:start + len(ids)] = ids
+        self.borders[at + 1:at + 1 + len(words)] = start + ends
+        self.known.update(zip(words, range(at, at + len(words))))
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        """The number of each of several different words."""
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self._forget()
             new = words
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, np.uint32)
-        return [known[w] for w in words]
+            if len(new) > KNOWN_WORDS:
+                self.borders = np.zeros(len(new) + 1, np.int64)
+        if new:
+            self._learn(new)
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(all ids, borders): the ids of text i are ids[borders[i]:borders[i + 1]]."""
@@ -67,15 +104,12 @@ class WordIds:
         plain = pc.replace_substring_regex(plain, r"([A-Za-z0-9À-ÖØ-öø-ɏ])([.,;:!?])", r"\1 \2")
         split = pc.ascii_split_whitespace(plain)
         words = split.flatten().dictionary_encode()
-        each = self._ids(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, each), np.int64, len(each))
-        firsts = np.concatenate(([0], np.cumsum(sizes)))
-        order = words.indices.to_numpy()
-        ends = np.concatenate(([0], np.cumsum(sizes[order])))
-        at = np.repeat(firsts[order] - ends[:-1], sizes[order]) + np.arange(ends[-1])
-        pool = np.concatenate(each) if each else np.empty(0, np.uint32)
+        order = self._numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        firsts, sizes = self.borders[order], self.borders[order + 1] - self.borders[order]
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        at = np.repeat(firsts - ends[:-1], sizes) + np.arange(ends[-1])
         counts = pc.list_value_length(split).to_numpy(zero_copy_only=False)
-        return pool[at], ends[np.concatenate(([0], np.cumsum(counts)))]
+        return self.pool[at], ends[np.concatenate(([0], np.cumsum(counts)))]
 
 
 @lru_cache(1)

@@ -93,6 +93,26 @@ def test_pieces_hold_the_tokenizers_ids(spark, vocabulary):
         ]
 
 
+def test_new_plain_words_are_encoded_together(vocabulary, monkeypatch):
+    with open(vocabulary, encoding="utf-8") as f:
+        codec = packing.WordIds(f.read())
+    plain, given = codec.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    codec.tokenizer = Counting()
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 400)  # so that words are forgotten in between
+    for seed in range(3):
+        texts = [words(300, seed), "x1 naïve don't", None, words(300, seed + 1)]
+        ids, borders = codec.encode(pa.array([t or "" for t in texts]))
+        assert [ids[a:b].tolist() for a, b in pairwise(borders)] == [
+            plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(given) <= 3 * 8
+
+
 def check_places(rows, capacity):
     """Every sequence is filled from 0 on without gaps or overlaps; returns how many there are."""
     sequences = defaultdict(list)
